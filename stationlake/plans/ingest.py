@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.columns import routed_name_parts
-from stationlake.schema import LANDING_COLUMNS, RAW_COLUMNS
+from stationlake.schema import LANDING_COLUMNS
 from stationlake.session import run_folder
 from stationlake.sources import catalog as cat
 from stationlake.sources import payloads as pay
@@ -156,4 +156,64 @@ def pending_requests(spark: SparkSession, root: str) -> DataFrame:
     return pay.pending_requests(request_table(spark, root), screened_answers(spark, root))
 
 
-__all__ = ["RAW_COLUMNS"]
+
+# DuckDB statements of what the ingest jobs return, over the input tables
+# registered as views under their names.
+SCREEN_PAYLOADS_SQL = (
+    "SELECT request_id, station, month, CASE "
+    "WHEN http_status IS NULL OR http_status >= 400 THEN 'http_error' "
+    "WHEN contains(lower(body), '<html') OR contains(lower(body), '<!doctype') THEN 'html' "
+    "WHEN body IS NULL OR len(list_filter(string_split_regex(regexp_replace(body, "
+    "'^\\s+|\\s+$', '', 'g'), '\\r\\n|\\n|\\r'), lambda l: NOT starts_with(l, '#'))) <= 1 "
+    "THEN 'no_rows' ELSE 'ok' END AS verdict FROM fetch_responses"
+)
+FAILED_STATIONS_SQL = (
+    f"SELECT f.request_id, f.station, f.month, s.verdict AS reason, f.http_status, f.error "
+    f"FROM fetch_responses f JOIN ({SCREEN_PAYLOADS_SQL}) s USING (request_id) "
+    f"WHERE s.verdict <> 'ok'"
+)
+_NAME_PATTERN = "'(?i)^([a-z0-9]+)_([0-9]{6}).*\\.parquet$'"
+ROUTE_BY_FILENAME_SQL = (
+    f"SELECT file_name, regexp_extract(file_name, {_NAME_PATTERN}, 1) AS station, "
+    f"substr(regexp_extract(file_name, {_NAME_PATTERN}, 2), 1, 4) AS year, "
+    f"substr(regexp_extract(file_name, {_NAME_PATTERN}, 2), 5, 2) AS month, "
+    f"concat_ws('/', substr(regexp_extract(file_name, {_NAME_PATTERN}, 2), 1, 4), "
+    f"substr(regexp_extract(file_name, {_NAME_PATTERN}, 2), 5, 2), "
+    f"regexp_extract(file_name, {_NAME_PATTERN}, 1), file_name) AS routed_path "
+    f"FROM raw_files WHERE regexp_matches(file_name, {_NAME_PATTERN})"
+)
+MONTH_BOUNDS_SQL = (
+    "SELECT run_id, CAST(date_trunc('month', timezone('UTC', start_ts)) AS DATE) AS month_start, "
+    "CAST(date_trunc('month', timezone('UTC', start_ts)) + INTERVAL 1 MONTH AS DATE) AS next_month, "
+    "strftime(timezone('UTC', start_ts), '%Y%m') AS yyyymm, "
+    "strftime(timezone('UTC', start_ts), '%Y/%m') AS prefix FROM backfill_runs"
+)
+STATION_IDS_SQL = (
+    "WITH docs AS (SELECT network, CASE WHEN json_valid(body) THEN json_transform(body, "
+    "'{\"features\": [{\"properties\": {\"sid\": \"VARCHAR\"}}]}') END AS j "
+    "FROM station_catalog WHERE http_status = 200), "
+    "s AS (SELECT network, list_transform(j.features, lambda f: f.properties.sid) AS sids FROM docs "
+    "WHERE j.features IS NOT NULL) "
+    "SELECT DISTINCT network, unnest(sids[1:coalesce(nullif(list_position("
+    "list_transform(sids, lambda x: x IS NULL), true), 0), len(sids) + 1) - 1]) AS station FROM s"
+)
+REQUEST_TABLE_SQL = (
+    f"WITH ids AS ({STATION_IDS_SQL}), months AS (SELECT DISTINCT network, "
+    "unnest(generate_series(date_trunc('month', timezone('UTC', start_ts)), "
+    "date_trunc('month', timezone('UTC', end_ts) - INTERVAL 1 MICROSECOND), INTERVAL 1 MONTH)) "
+    "AS month_start FROM backfill_runs WHERE end_ts > start_ts) "
+    "SELECT i.network, i.station, strftime(m.month_start, '%Y%m') AS month, "
+    "CAST(m.month_start AS TIMESTAMP) AS month_start, "
+    "CAST(m.month_start + INTERVAL 1 MONTH AS TIMESTAMP) AS month_end "
+    "FROM ids i JOIN months m USING (network)"
+)
+PENDING_REQUESTS_SQL = (
+    f"WITH req AS ({REQUEST_TABLE_SQL}), s AS (SELECT f.station, f.month, f.fetched_at, "
+    f"f.request_id, v.verdict FROM fetch_responses f JOIN ({SCREEN_PAYLOADS_SQL}) v "
+    "USING (request_id)), t AS (SELECT station, month, count(*) AS attempts, "
+    "bool_or(verdict = 'ok') AS has_ok, arg_max(verdict, (fetched_at, request_id)) AS last_reason "
+    "FROM s GROUP BY station, month) "
+    "SELECT r.network, r.station, r.month, coalesce(t.attempts, 0) AS attempts, t.last_reason "
+    "FROM req r LEFT JOIN t ON r.station = t.station AND r.month = t.month "
+    "WHERE NOT coalesce(t.has_ok, false)"
+)

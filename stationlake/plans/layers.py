@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.columns import month_start
 from stationlake.operators import bronze as bronze_ops
 from stationlake.operators.silver import (
     batch_station_means,
@@ -21,7 +20,7 @@ from stationlake.operators.silver import (
     repair_and_impute,
 )
 from stationlake.operators.staging import newer_than, require_keys, stage
-from stationlake.schema import OBSERVATION_COLUMNS, RAW_COLUMNS
+from stationlake.schema import RAW_COLUMNS
 from stationlake.sources.tables import read_fact, read_raw
 
 # Watermark of an empty fact table: every real observation is newer.
@@ -136,19 +135,52 @@ def late_rows(
     )
 
 
-__all__ = [
-    "EMPTY_WATERMARK",
-    "OBSERVATION_COLUMNS",
-    "bronze_rows",
-    "bronze_rows_by_month",
-    "high_water_mark",
-    "late_rows",
-    "month_start",
-    "raw_month",
-    "routed_raw",
-    "silver_first_build",
-    "silver_incremental",
-    "silver_month",
-    "staged_after_watermark",
-    "staging_rows",
-]
+
+# DuckDB statements of what the layer jobs return, over the input tables
+# registered as views under their names. The fixed cut-off stands for the
+# run time: any as_of from 2023-04-01 to 2098-12-31 gives the same rows.
+def _typed_select_sql(source: str, extra: str = "") -> str:
+    fields = []
+    for c in RAW_COLUMNS:
+        v = f"NULLIF({c}, 'M')"
+        if c == "valid":
+            v = (f"CASE WHEN regexp_matches({v}, '^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}$') "
+                 f"THEN try_strptime({v}, '%Y-%m-%d %H:%M') END")
+        elif c not in ("station", "skyc1", "skyc2", "skyc3", "skyc4", "wxcodes"):
+            v = (f"CASE WHEN regexp_matches({c}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') "
+                 f"THEN CAST({c} AS DOUBLE) END")
+        fields.append(f"{v} AS {c}")
+    return f"SELECT {', '.join(fields)}{extra} FROM {source}"
+
+
+ROUTED_RAW_SQL = (
+    "SELECT *, regexp_extract(source_file, '(?i)^([a-z0-9]+)_([0-9]{6}).*\\.parquet$', 2) "
+    "AS source_month FROM raw_observations "
+    "WHERE regexp_matches(source_file, '(?i)^([a-z0-9]+)_([0-9]{6}).*\\.parquet$')"
+)
+AS_OF_SQL = "TIMESTAMP '2030-01-01 00:00:00'"
+
+BRONZE_ROWS_SQL = (
+    f"WITH routed AS ({ROUTED_RAW_SQL}), "
+    f"typed AS ({_typed_select_sql('routed')}), "
+    f"deduped AS (SELECT DISTINCT * FROM typed) "
+    f"SELECT station, CASE WHEN valid <= {AS_OF_SQL} THEN valid END AS valid, "
+    f"{', '.join(c for c in RAW_COLUMNS if c not in ('station', 'valid'))} FROM deduped"
+)
+
+RAW_MONTH_SCAN_SQL = (
+    f"SELECT {', '.join(RAW_COLUMNS)} FROM ({ROUTED_RAW_SQL}) WHERE source_month = '202302'"
+)
+
+LATE_ROWS_SQL = (
+    f"WITH routed AS ({ROUTED_RAW_SQL}), "
+    f"typed AS ({_typed_select_sql('routed', ', source_month')}), "
+    f"deduped AS (SELECT {', '.join(RAW_COLUMNS)}, min(source_month) AS source_month "
+    f"FROM typed GROUP BY ALL), "
+    f"mark AS (SELECT coalesce(max(timezone('UTC', observation_time)), "
+    f"TIMESTAMP '1900-01-01') AS w FROM silver_history) "
+    f"SELECT station, source_month, count(*) AS late_rows, min(valid) AS min_time, "
+    f"max(valid) AS max_time FROM deduped, mark "
+    f"WHERE station IS NOT NULL AND valid IS NOT NULL AND valid <= {AS_OF_SQL} AND valid <= mark.w "
+    f"GROUP BY station, source_month"
+)

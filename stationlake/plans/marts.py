@@ -99,3 +99,75 @@ def build_marts(
 def build_marts_from_history(spark: SparkSession, root: str) -> DataFrame:
     """Marts rebuilt from the stored fact table, with the row count of each."""
     return build_marts(spark, read_fact(spark, root), run_folder(spark, "marts"))
+
+
+# DuckDB statements of what the mart jobs return, over the input tables
+# registered as views under their names.
+_MEASURES_SQL = [
+    "air_temperature", "dew_point_temperature", "relative_humidity", "wind_direction",
+    "wind_speed", "precipitation", "pressure_altimeter", "sea_level_pressure", "visibility",
+    "wind_gust", "sky_level_1_altitude", "sky_level_2_altitude", "sky_level_3_altitude",
+    "sky_level_4_altitude", "ice_accretion_1hr", "ice_accretion_3hr", "ice_accretion_6hr",
+    "peak_wind_gust", "peak_wind_drct", "peak_wind_time", "apparent_temperature", "snow_depth",
+]
+STATION_MEANS_SQL = (
+    "SELECT station, "
+    + ", ".join(f"avg({m}) AS avg_{m}" for m in _MEASURES_SQL)
+    + " FROM silver_history GROUP BY station"
+)
+
+
+def _summary_sql(dew: str) -> str:
+    return (
+        "SELECT station, lat, lon, "
+        "round(avg(wind_speed), 2) AS avg_wind_speed, "
+        f"round(avg({dew}), 2) AS avg_dew_point, "
+        "round(avg((air_temperature - 32.0) / 1.8), 2) AS avg_air_temperature, "
+        "round(max((air_temperature - 32.0) / 1.8), 2) AS max_air_temperature, "
+        "round(min((air_temperature - 32.0) / 1.8), 2) AS min_air_temperature, "
+        "round(avg(visibility), 2) AS avg_visibility, "
+        "round(avg(wind_direction), 0) AS avg_wind_direction, "
+        "round(max(wind_gust), 0) AS max_gust, "
+        "round(avg(wind_gust), 2) AS avg_gust "
+        "FROM silver_history GROUP BY station, lat, lon"
+    )
+
+
+STATION_SUMMARY_SQL = _summary_sql("(dew_point_temperature - 32.0) / 1.8")
+STATION_SUMMARY_LEGACY_SQL = _summary_sql("dew_point_temperature - 32.0 / 1.8")
+
+
+def _counts_sql(column: str) -> str:
+    return (
+        f"SELECT station, {column}, count(*) AS cnt FROM silver_history "
+        f"WHERE station IS NOT NULL AND observation_time IS NOT NULL AND {column} IS NOT NULL "
+        f"GROUP BY station, {column} ORDER BY station, cnt DESC, {column}"
+    )
+
+
+WEATHER_CODE_COUNTS_SQL = _counts_sql("present_weather_code")
+WIND_DIRECTION_COUNTS_SQL = _counts_sql("wind_direction")
+SKY_COVERAGE_COUNTS_SQL = _counts_sql("sky_level_1_coverage")
+DIM_STATION_SQL = "SELECT DISTINCT station, lat, lon FROM silver_history ORDER BY station"
+DIM_WEATHER_CODE_SQL = (
+    "SELECT DISTINCT present_weather_code AS weather_code FROM silver_history "
+    "WHERE station IS NOT NULL AND observation_time IS NOT NULL "
+    "AND present_weather_code IS NOT NULL"
+)
+SILVER_SAMPLE_SQL = (
+    "SELECT * REPLACE (timezone('UTC', observation_time) AS observation_time) "
+    "FROM silver_history ORDER BY observation_id LIMIT 100"
+)
+BUILD_MARTS_SQL = (
+    "SELECT 'station_means' AS table_name, count(*) AS row_count "
+    "FROM (SELECT DISTINCT station FROM silver_history) "
+    f"UNION ALL SELECT 'dim_station', count(*) FROM ({DIM_STATION_SQL}) "
+    f"UNION ALL SELECT 'dim_weather_code', count(*) FROM ({DIM_WEATHER_CODE_SQL}) "
+    "UNION ALL SELECT 'dim_sky_coverage', 6 "
+    "UNION ALL SELECT 'dim_date', coalesce(greatest(date_diff('day', DATE '2023-01-01', "
+    "max(CAST(timezone('UTC', observation_time) AS DATE))) + 1, 0), 0) FROM silver_history "
+    f"UNION ALL SELECT 'station_summary', count(*) FROM ({STATION_SUMMARY_SQL}) "
+    f"UNION ALL SELECT 'weather_code_counts', count(*) FROM ({WEATHER_CODE_COUNTS_SQL}) "
+    f"UNION ALL SELECT 'wind_direction_counts', count(*) FROM ({WIND_DIRECTION_COUNTS_SQL}) "
+    f"UNION ALL SELECT 'sky_coverage_counts', count(*) FROM ({SKY_COVERAGE_COUNTS_SQL})"
+)

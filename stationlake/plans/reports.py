@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.columns import missing_to_null, month_start
 from stationlake.operators import bronze as b
-from stationlake.plans.layers import bronze_rows, routed_raw
+from stationlake.plans.layers import (
+    AS_OF_SQL,
+    BRONZE_ROWS_SQL,
+    ROUTED_RAW_SQL,
+    _typed_select_sql,
+    bronze_rows,
+    routed_raw,
+)
+from stationlake.schema import RAW_COLUMNS
 
 
 def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
@@ -134,3 +142,41 @@ def approx_distinct_weather_codes(spark: SparkSession, root: str, rsd: float = 0
         F.approx_count_distinct("wxcodes", rsd).cast("bigint").alias("approx_codes"),
         F.count(F.lit(1)).cast("bigint").alias("exact_rows"),
     )
+
+
+# DuckDB statements of what the report jobs return, over the input tables
+# registered as views under their names.
+_TYPED = _typed_select_sql("routed", ", source_month")
+DUPLICATE_REPORT_SQL = (
+    f"WITH routed AS ({ROUTED_RAW_SQL}), typed AS ({_TYPED}), "
+    "raw_n AS (SELECT NULLIF(station, 'M') AS station, count(*) AS raw_rows FROM routed GROUP BY 1), "
+    f"d AS (SELECT DISTINCT {', '.join(RAW_COLUMNS)} FROM typed), "
+    "per_time AS (SELECT station, valid, count(*) AS n FROM d GROUP BY ALL), "
+    "per_station AS (SELECT station, sum(n) AS bronze_rows, "
+    "count(*) FILTER (WHERE valid IS NOT NULL AND n > 1) AS shared FROM per_time GROUP BY station) "
+    "SELECT r.station, r.raw_rows, r.raw_rows - coalesce(p.bronze_rows, 0) AS removed_copies, "
+    "coalesce(p.shared, 0) AS shared_time_groups FROM raw_n r "
+    "LEFT JOIN per_station p ON r.station IS NOT DISTINCT FROM p.station"
+)
+STATION_MONTH_COVERAGE_SQL = (
+    f"WITH b AS ({BRONZE_ROWS_SQL}) "
+    "SELECT station, CAST(date_trunc('month', valid) AS DATE) AS month_start, count(*) AS reports, "
+    "count(DISTINCT date_trunc('hour', valid)) AS hours_reported, "
+    "date_diff('hour', date_trunc('month', valid), date_trunc('month', valid) + INTERVAL 1 MONTH) "
+    "AS hours_in_month, count(DISTINCT date_trunc('hour', valid)) / date_diff('hour', "
+    "date_trunc('month', valid), date_trunc('month', valid) + INTERVAL 1 MONTH) AS coverage, "
+    "min(valid) AS first_time, max(valid) AS last_time FROM b "
+    "WHERE station IS NOT NULL AND valid IS NOT NULL GROUP BY station, date_trunc('month', valid)"
+)
+BRONZE_RECONCILIATION_SQL = (
+    f"WITH routed AS ({ROUTED_RAW_SQL}), typed AS ({_TYPED}), "
+    "raw_n AS (SELECT source_month, count(*) AS raw_rows, "
+    f"count(*) FILTER (WHERE valid > {AS_OF_SQL}) AS future_time FROM typed GROUP BY 1), "
+    "per_month AS (SELECT DISTINCT * FROM typed), "
+    "b AS (SELECT source_month, count(*) AS bronze_rows, "
+    "count(*) FILTER (WHERE station IS NULL) AS null_station, "
+    f"count(*) FILTER (WHERE valid IS NULL OR valid > {AS_OF_SQL}) AS null_time "
+    "FROM per_month GROUP BY 1) "
+    "SELECT r.source_month, r.raw_rows, b.bronze_rows, b.null_station, b.null_time, r.future_time "
+    "FROM raw_n r JOIN b USING (source_month)"
+)
