@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from stationlake.schema import LANDING_COLUMNS, OBSERVATION_SCHEMA
 
+# How landing CSV files spell a missing field, so that empty text survives.
+NULL_TEXT = "\\N"
+
 # Most rows per written Parquet or CSV file.
 MAX_RECORDS_PER_FILE = 1_000_000
 
@@ -144,14 +147,16 @@ def upsert_by_key(
 def write_landing_csv(rows: DataFrame, path: str) -> None:
     """Landed rows as headed CSV, one folder per ``source_file`` chunk.
 
-    Each chunk holds at most 100,000 rows. Text is written as is; empty
-    strings and nulls stay distinct on read-back.
+    Each chunk holds at most 100,000 rows. Text is written as is; a null
+    is written as ``\\N`` so that empty text and null stay distinct on
+    read-back.
     """
     out = rows.select("source_file", "line_no", *LANDING_COLUMNS)
     out = out.hint("rebalance", "source_file").sortWithinPartitions("source_file", "line_no")
     (
         out.write.mode("overwrite")
         .option("header", True)
+        .option("nullValue", NULL_TEXT)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file")
         .csv(path)
@@ -169,6 +174,7 @@ def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
     )
     return (
         spark.read.option("header", True)
+        .option("nullValue", NULL_TEXT)
         .option("enforceSchema", False)
         .schema(schema)
         .csv(path)
