@@ -40,10 +40,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A raw folder of many files already scans in many tasks and is returned
+    as is. A few large row groups would leave most cores idle through the
+    per-row typing, so such a scan is redistributed round-robin first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw(spark: SparkSession, root: str) -> DataFrame:
     """Landed raw rows: ``source_file`` and the 32 landing text fields."""
     raw = read_table(spark, root, "raw_observations")
-    return raw.select("source_file", *LANDING_COLUMNS)
+    return spread(raw.select("source_file", *LANDING_COLUMNS))
 
 
 def read_fact(spark: SparkSession, root: str) -> DataFrame:
