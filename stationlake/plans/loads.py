@@ -141,7 +141,7 @@ def silver_incremental(
     batch = incremental_batch(
         spark, layers.staging_rows(spark, root, as_of), fact, f"{out}/means"
     ).checkpoint(eager=True)
-    sinks.upsert_by_key(spark, batch, target)
+    sinks.upsert_by_key(spark, batch, target, batch_is_fixed=True)
     return batch
 
 

@@ -115,6 +115,7 @@ def upsert_by_key(
     path: str,
     key: str = "observation_id",
     partition_col: str = "partition_date",
+    batch_is_fixed: bool = False,
 ) -> list:
     """Merge ``batch`` into the partitioned table at ``path`` by ``key``.
 
@@ -123,11 +124,13 @@ def upsert_by_key(
     the others keep their files. Applying the same batch again gives the
     same table. Returns the partition values rewritten.
 
-    The batch is checkpointed to the shared folder first, so the merge reads
-    a fixed input, and the merged partitions are checkpointed before the
-    overwrite, so the write never reads files it is replacing.
+    The batch is checkpointed to the shared folder first (unless the caller
+    says it already is, with ``batch_is_fixed``), so the merge reads a fixed
+    input, and the merged partitions are checkpointed before the overwrite,
+    so the write never reads files it is replacing.
     """
-    batch = batch.checkpoint(eager=True)
+    if not batch_is_fixed:
+        batch = batch.checkpoint(eager=True)
     touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not touched:
         return []
