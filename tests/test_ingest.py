@@ -113,3 +113,26 @@ def test_fetch_survives_failing_requests(spark):
     assert got["A"].http_status == 200 and got["A"].body.endswith("A\n")
     assert got["B"].http_status is None and "connection reset" in got["B"].error
     assert got["C"].http_status == 404
+
+
+def test_listing_of_a_real_folder_feeds_the_audit(spark, scratch):
+    import os
+
+    from stationlake.operators.audit import file_audit
+    from stationlake.sources.listing import list_landing_folder
+
+    folder = f"{scratch}/landing"
+    os.makedirs(folder)
+    spark.createDataFrame([("A", "1")], "station string, tmpf string").toPandas().to_parquet(
+        f"{folder}/A_202301_chunk0.parquet")
+    open(f"{folder}/B_202301_chunk0.parquet", "wb").close()  # zero bytes
+    with open(f"{folder}/C_202301_chunk0.parquet", "wb") as fh:
+        fh.write(b"not a parquet file")  # made up for the test: a corrupt file
+    with open(f"{folder}/_SUCCESS", "wb") as fh:
+        fh.write(b"")
+    listing = list_landing_folder(spark, folder, parallelism=2)
+    got = {r.file_name: r.status for r in file_audit(listing).collect()}
+    assert got == {"A_202301_chunk0.parquet": "ok", "B_202301_chunk0.parquet": "empty",
+                   "C_202301_chunk0.parquet": "unreadable"}
+    footer = listing.where("file_name = 'A_202301_chunk0.parquet'").first().footer
+    assert [(f.name, f.type) for f in footer] == [("station", "string"), ("tmpf", "string")]
