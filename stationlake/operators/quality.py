@@ -134,21 +134,22 @@ def check_duplicates(df: DataFrame) -> DataFrame:
 
 
 def check_null_ratio(df: DataFrame, columns: Sequence[str], threshold: float = 0.2) -> DataFrame:
-    """Per column: nulls, total, ratio and 'warn' when the ratio is above ``threshold``."""
+    """Per column: nulls, total, ratio and 'warn' when the ratio is above ``threshold``.
+
+    One aggregate counts every column; its single row is then spread into
+    one row per column.
+    """
     aggs = [F.count(F.lit(1)).alias("total")]
     aggs += [F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(columns)]
-    agg = df.agg(*aggs)
-    parts = [
-        agg.select(
-            F.lit(c).alias("column_name"),
-            F.col(f"n{i}").cast("bigint").alias("nulls"),
-            F.col("total").cast("bigint").alias("total"),
-        )
+    per_column = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("nulls"))
         for i, c in enumerate(columns)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    ])
+    out = df.agg(*aggs).select("total", F.explode(per_column).alias("c")).select(
+        "c.column_name",
+        F.col("c.nulls").cast("bigint").alias("nulls"),
+        F.col("total").cast("bigint").alias("total"),
+    )
     ratio = F.try_divide(F.col("nulls").cast("double"), F.col("total").cast("double"))
     return out.select(
         "column_name",
