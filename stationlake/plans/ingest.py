@@ -217,3 +217,23 @@ PENDING_REQUESTS_SQL = (
     "FROM req r LEFT JOIN t ON r.station = t.station AND r.month = t.month "
     "WHERE NOT coalesce(t.has_ok, false)"
 )
+
+
+def read_routed_month(spark: SparkSession, path: str, month: str) -> DataFrame:
+    """One month (``YYYYMM``) of a raw folder written by ``write_routed``.
+
+    The month is a partition filter, so only that month's folders are
+    listed and read; the 31 raw fields come back as text.
+    """
+    from pyspark.sql import types as T
+
+    from stationlake.schema import RAW_COLUMNS
+
+    schema = T.StructType(
+        [T.StructField("source_file", T.StringType())]
+        + [T.StructField(c, T.StringType()) for c in LANDING_COLUMNS]
+        + [T.StructField(c, T.StringType()) for c in ("year", "month", "station_dir", "file")]
+    )
+    rows = spark.read.schema(schema).parquet(path)
+    rows = rows.where((F.col("year") == F.lit(month[:4])) & (F.col("month") == F.lit(month[4:])))
+    return rows.select(*RAW_COLUMNS)

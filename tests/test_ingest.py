@@ -136,3 +136,15 @@ def test_listing_of_a_real_folder_feeds_the_audit(spark, scratch):
                    "C_202301_chunk0.parquet": "unreadable"}
     footer = listing.where("file_name = 'A_202301_chunk0.parquet'").first().footer
     assert [(f.name, f.type) for f in footer] == [("station", "string"), ("tmpf", "string")]
+
+
+def test_routed_folder_month_scan_prunes_partitions(spark, sf, scratch):
+    from stationlake.plans import ingest
+
+    ingest.write_routed(spark.read.parquet(f"{sf}/raw_observations.parquet"), f"{scratch}/raw")
+    month = ingest.read_routed_month(spark, f"{scratch}/raw", "202302")
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(
+        month._jdf.queryExecution(), "formatted")
+    filters = plan.split("PartitionFilters: ")[1].split("\n")[0]
+    assert "year" in filters and "2023" in filters and "month" in filters and "02" in filters
+    assert month.count() == ingest.raw_month_scan(spark, sf, "202302").count()
