@@ -27,6 +27,7 @@ from stationlake.operators.silver import (
 )
 from stationlake.operators.staging import newer_than, require_keys, stage
 from stationlake.plans import layers
+from stationlake.plans.ingest import read_routed_month
 from stationlake.schema import OBSERVATION_COLUMNS, RAW_COLUMNS
 from stationlake.session import run_folder
 from stationlake.sources import sinks
@@ -186,7 +187,7 @@ def backfill_months(runs: DataFrame) -> list[str]:
 
 def load_month(
     spark: SparkSession,
-    raw: DataFrame,
+    month_raw: DataFrame,
     month: str,
     folder: str,
     as_of: dt.datetime | Column | None = None,
@@ -197,7 +198,7 @@ def load_month(
     partitions; staging is written for the month; silver takes the month's
     rows newer than its own watermark, imputed from its own means.
     """
-    month_raw = raw.where(F.col(b.SOURCE_MONTH) == F.lit(month))
+    month_raw = month_raw.withColumn(b.SOURCE_MONTH, F.lit(month))
     sinks.write_bronze(b.raw_to_bronze(month_raw, as_of), f"{folder}/bronze")
     bronze = sinks.read_bronze(spark, f"{folder}/bronze", [month]).select(*RAW_COLUMNS)
     staged_path = f"{folder}/staging/load_month={month}"
@@ -214,6 +215,7 @@ def monthly_backfill(
     months: Sequence[str] | None = None,
     folder: str | None = None,
     as_of: dt.datetime | Column | None = None,
+    raw_folder: str | None = None,
 ) -> DataFrame:
     """Backfill months in order through bronze, staging and silver; return the fact table.
 
@@ -221,6 +223,9 @@ def monthly_backfill(
     starts as the stored one; each month is imputed from the table as the
     earlier months left it. Finished months are marked and skipped on a
     rerun, so a stopped backfill resumes where it stopped.
+
+    Given ``raw_folder`` (a routed raw folder), each month is read from its
+    own partitions; otherwise months are selected from the raw table.
     """
     folder = folder or run_folder(spark, "backfill")
     if months is None:
@@ -231,7 +236,11 @@ def monthly_backfill(
         marker = f"{folder}/_done/month={month}"
         if _exists(spark, marker):
             continue
-        load_month(spark, raw, month, folder, as_of)
+        if raw_folder:
+            month_raw = read_routed_month(spark, raw_folder, month)
+        else:
+            month_raw = raw.where(F.col(b.SOURCE_MONTH) == F.lit(month)).select(*RAW_COLUMNS)
+        load_month(spark, month_raw, month, folder, as_of)
         spark.createDataFrame([(month,)], "month string").write.mode("overwrite").parquet(marker)
     return sinks.read_observations(spark, f"{folder}/silver").select(*OBSERVATION_COLUMNS)
 

@@ -124,3 +124,15 @@ def test_approx_distinct_within_five_percent(spark, sf):
     for r in approx.join(exact, "station").collect():
         assert abs(r.approx_codes - r.d) <= 0.05 * r.d
         assert r.exact_rows == r.n
+
+
+def test_backfill_from_routed_folder_equals_table(spark, data_root, scratch):
+    from stationlake.plans import ingest
+
+    small = f"{data_root}/sf0.001"
+    ingest.write_routed(spark.read.parquet(f"{small}/raw_observations.parquet"), f"{scratch}/raw")
+    months = ["202301", "202302", "202303"]
+    a = loads.monthly_backfill(spark, small, months, folder=f"{scratch}/a", as_of=AS_OF)
+    b = loads.monthly_backfill(spark, small, months, folder=f"{scratch}/b", as_of=AS_OF,
+                               raw_folder=f"{scratch}/raw")
+    assert_same_rows(a, b.toPandas())
