@@ -280,7 +280,7 @@ class QualityError(RuntimeError):
 
 def enforce(report: DataFrame) -> DataFrame:
     """Raise ``QualityError`` when a report row has status 'error'; else return it."""
-    failed = report.where(F.col("status") == "error").limit(20).collect()
+    failed = report.where(F.col("status") == "error").collect()
     if failed:
         names = ", ".join(f"{r['test']}({r['column_name']})" for r in failed)
         raise QualityError(f"error-severity data tests failed: {names}")

@@ -12,8 +12,7 @@ The means table has one row per station, so it is small next to the
 observations. The join states no hint: adaptive execution measures the
 means side at run time and broadcasts it when it is below the broadcast
 threshold, and otherwise keeps a shuffled join with skew splitting for
-busy stations. Callers that materialised the means and counted them can
-force the broadcast through ``means_rows``.
+busy stations.
 """
 
 from __future__ import annotations
@@ -34,10 +33,6 @@ from stationlake.schema import (
     mean_name,
 )
 
-# Means tables up to this many stations are broadcast when their size is
-# known (about 200 bytes per station).
-MAX_BROADCAST_STATIONS = 1_000_000
-
 
 def batch_station_means(rows: DataFrame) -> DataFrame:
     """Per-station means of the 22 measures over the rows themselves.
@@ -57,19 +52,14 @@ def fact_station_means(silver: DataFrame) -> DataFrame:
     return silver.groupBy("station").agg(*[F.avg(m).alias(mean_name(m)) for m in MEASURES])
 
 
-def attach_station_means(
-    rows: DataFrame, means: DataFrame, means_rows: int | None = None
-) -> DataFrame:
+def attach_station_means(rows: DataFrame, means: DataFrame) -> DataFrame:
     """Left join each row to its station's means."""
-    if means_rows is not None and means_rows <= MAX_BROADCAST_STATIONS:
-        means = F.broadcast(means)
     return rows.join(means, "station", "left")
 
 
 def repair_and_impute(
     rows: DataFrame,
     means: DataFrame,
-    means_rows: int | None = None,
     accepted_codes: Iterable[str] = ACCEPTED_SKY_CODES,
 ) -> DataFrame:
     """Silver rows from keyed staging rows and station means.
@@ -81,7 +71,7 @@ def repair_and_impute(
     coordinates and the weather code string pass through.
     """
     codes = list(accepted_codes)
-    joined = attach_station_means(rows, means, means_rows)
+    joined = attach_station_means(rows, means)
     exprs = []
     for name in OBSERVATION_COLUMNS:
         if name in IMPUTED_MEASURES:

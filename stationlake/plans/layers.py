@@ -1,4 +1,4 @@
-"""The layer builds as jobs over a data folder: raw -> bronze -> staging -> silver.
+"""The typed layers over a data folder: raw -> bronze -> staging.
 
 Each function takes a session and the folder holding the input tables and
 returns a lazy DataFrame; nothing is computed until the caller acts on it,
@@ -14,11 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.operators import bronze as bronze_ops
-from stationlake.operators.silver import (
-    batch_station_means,
-    fact_station_means,
-    repair_and_impute,
-)
 from stationlake.operators.staging import newer_than, require_keys, stage
 from stationlake.schema import RAW_COLUMNS
 from stationlake.sources.tables import read_fact, read_raw
@@ -69,14 +64,6 @@ def staging_rows(
     return stage(bronze_rows(spark, root, as_of))
 
 
-def silver_first_build(
-    spark: SparkSession, root: str, as_of: dt.datetime | Column | None = None
-) -> DataFrame:
-    """First build of the fact table, imputed from the batch's own station means."""
-    rows = require_keys(staging_rows(spark, root, as_of))
-    return repair_and_impute(rows, batch_station_means(rows))
-
-
 def staged_after_watermark(
     spark: SparkSession, root: str, as_of: dt.datetime | Column | None = None
 ) -> DataFrame:
@@ -85,34 +72,6 @@ def staged_after_watermark(
     return newer_than(staging_rows(spark, root, as_of), mark)
 
 
-def silver_incremental(
-    spark: SparkSession, root: str, as_of: dt.datetime | Column | None = None
-) -> DataFrame:
-    """New fact rows: staged rows after the watermark, imputed from the fact table's means."""
-    fact = read_fact(spark, root)
-    mark = high_water_mark(fact)
-    rows = require_keys(newer_than(staging_rows(spark, root, as_of), mark))
-    return repair_and_impute(rows, fact_station_means(fact))
-
-
-def silver_month(
-    spark: SparkSession,
-    root: str,
-    month: str = "2023-02",
-    as_of: dt.datetime | Column | None = None,
-) -> DataFrame:
-    """One calendar month (``YYYY-MM``) of fact rows rebuilt from raw, with no watermark.
-
-    Late rows and corrections of that month are taken whatever file they
-    landed in; means come from the stored fact table.
-    """
-    first = dt.date(int(month[:4]), int(month[5:7]), 1)
-    rows = require_keys(staging_rows(spark, root, as_of)).where(
-        F.col("partition_date") == F.lit(first)
-    )
-    return repair_and_impute(rows, fact_station_means(read_fact(spark, root)))
-
-
 def late_rows(
     spark: SparkSession, root: str, as_of: dt.datetime | Column | None = None
 ) -> DataFrame:

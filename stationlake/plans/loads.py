@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.columns import month_label
 from stationlake.operators import bronze as b
+from stationlake.operators.marts import CALENDAR_START, dim_date
 from stationlake.operators.silver import (
     batch_station_means,
     fact_station_means,
@@ -28,6 +29,7 @@ from stationlake.operators.silver import (
 from stationlake.operators.staging import newer_than, require_keys, stage
 from stationlake.plans import layers
 from stationlake.plans.ingest import read_routed_month
+from stationlake.plans.marts import store_mart
 from stationlake.schema import OBSERVATION_COLUMNS, RAW_COLUMNS
 from stationlake.session import run_folder
 from stationlake.sources import sinks
@@ -42,11 +44,32 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def materialize_means(spark: SparkSession, means: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Write station means, read them back and count them (one row per station)."""
+def _complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has ended; a stopped one leaves no ``_SUCCESS``."""
+    return _exists(spark, f"{path}/_SUCCESS")
+
+
+def materialize_means(spark: SparkSession, means: DataFrame, path: str) -> DataFrame:
+    """Write station means and read them back."""
     means.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    return stored, stored.count()
+    return spark.read.schema(means.schema).parquet(path)
+
+
+def stored_staging(
+    spark: SparkSession, root: str, as_of: dt.datetime | Column | None, path: str | None = None
+) -> DataFrame:
+    """Staging rows written to ``path``, or to a new folder, and read back.
+
+    The joins of the later steps then start from a plain scan with pruned
+    columns, not from a plan that types and deduplicates 31 fields.
+    """
+    path = path or run_folder(spark, "staging")
+    sinks.write_observations(layers.staging_rows(spark, root, as_of), path)
+    return sinks.read_observations(spark, path)
+
+
+def bronze_months(bronze: DataFrame) -> list[str]:
+    return sorted(r[0] for r in bronze.select("load_month").distinct().collect())
 
 
 def raw_to_bronze(
@@ -57,7 +80,14 @@ def raw_to_bronze(
 ) -> DataFrame:
     """Bronze over all routable raw rows, written per landing month and station."""
     out = out or run_folder(spark, "bronze")
-    sinks.write_bronze(layers.bronze_rows_by_month(spark, root, as_of), out)
+    rows = layers.bronze_rows_by_month(spark, root, as_of)
+    if not _exists(spark, out):
+        sinks.write_bronze(rows, out)
+    else:
+        fresh = run_folder(spark, "bronze_months")
+        sinks.write_bronze(rows, fresh)
+        for month in bronze_months(sinks.read_bronze(spark, fresh)):
+            sinks.write_bronze(sinks.read_bronze(spark, fresh, [month]).drop("load_month"), out, month)
     return sinks.read_bronze(spark, out).select(*RAW_COLUMNS)
 
 
@@ -80,7 +110,8 @@ def bronze_table_append(
     name = table or "bronze_" + folder.rsplit("-", 1)[-1]
     for month in months:
         rows = b.raw_to_bronze(layers.raw_month(spark, root, str(month)), as_of)
-        sinks.append_to_table(rows, name, fmt, options, location=f"{folder}/table")
+        location = None if spark.catalog.tableExists(name) else f"{folder}/table"
+        sinks.append_to_table(rows, name, fmt, options, location)
     return spark.table(name).select(*RAW_COLUMNS)
 
 
@@ -90,8 +121,7 @@ def staging_build(
 ) -> DataFrame:
     """First build of staging, written by month and sorted by station."""
     out = out or run_folder(spark, "staging")
-    sinks.write_observations(layers.staging_rows(spark, root, as_of), out)
-    return sinks.read_observations(spark, out)
+    return stored_staging(spark, root, as_of, out)
 
 
 def silver_build(
@@ -100,15 +130,15 @@ def silver_build(
 ) -> DataFrame:
     """First build of the fact table, imputed from the batch's own means, written by month."""
     out = out or run_folder(spark, "silver")
-    rows = require_keys(layers.staging_rows(spark, root, as_of)).checkpoint(eager=True)
-    means, n = materialize_means(spark, batch_station_means(rows), f"{out}_means")
-    sinks.write_observations(repair_and_impute(rows, means, n), out)
+    rows = require_keys(stored_staging(spark, root, as_of))
+    means = materialize_means(spark, batch_station_means(rows), f"{out}_means")
+    sinks.write_observations(repair_and_impute(rows, means), out)
     return sinks.read_observations(spark, out)
 
 
 def copy_fact(spark: SparkSession, fact: DataFrame, out: str) -> str:
-    """Write the fact table into ``out`` (partitioned by month) unless it is there already."""
-    if not _exists(spark, out):
+    """Write the fact table into ``out`` (partitioned by month) unless a whole copy is there already."""
+    if not _complete(spark, out):
         sinks.write_observations(fact, out)
     return out
 
@@ -121,9 +151,9 @@ def incremental_batch(
     Watermark and means are fixed (read, written) before the rows are built.
     """
     mark = layers.high_water_mark(fact)
-    means, n = materialize_means(spark, fact_station_means(fact), means_path)
+    means = materialize_means(spark, fact_station_means(fact), means_path)
     rows = require_keys(newer_than(staged, mark))
-    return repair_and_impute(rows, means, n)
+    return repair_and_impute(rows, means)
 
 
 def silver_incremental(
@@ -139,9 +169,10 @@ def silver_incremental(
     out = out or run_folder(spark, "silver_incremental")
     target = copy_fact(spark, read_fact(spark, root), f"{out}/silver")
     fact = sinks.read_observations(spark, target)
-    batch = incremental_batch(
-        spark, layers.staging_rows(spark, root, as_of), fact, f"{out}/means"
-    ).checkpoint(eager=True)
+    staged = stored_staging(spark, root, as_of)
+    batch_path = run_folder(spark, "silver_batch")
+    sinks.write_observations(incremental_batch(spark, staged, fact, f"{out}/means"), batch_path)
+    batch = sinks.read_observations(spark, batch_path)
     sinks.upsert_by_key(spark, batch, target, batch_is_fixed=True)
     return batch
 
@@ -168,13 +199,11 @@ def silver_month_rebuild(
     out = out or run_folder(spark, "silver_month")
     target = copy_fact(spark, read_fact(spark, root), f"{out}/silver")
     first = dt.date(int(month[:4]), int(month[5:7]), 1)
-    means, n = materialize_means(
-        spark, fact_station_means(read_fact(spark, root)), f"{out}/means"
-    )
-    rows = require_keys(layers.staging_rows(spark, root, as_of)).where(
+    means = materialize_means(spark, fact_station_means(read_fact(spark, root)), f"{out}/means")
+    rows = require_keys(stored_staging(spark, root, as_of)).where(
         F.col("partition_date") == F.lit(first)
     )
-    rebuilt = repair_and_impute(rows, means, n)
+    rebuilt = repair_and_impute(rows, means)
     sinks.write_observations(rebuilt, target)
     return sinks.read_observations(spark, target).where(F.col("partition_date") == F.lit(first))
 
@@ -197,16 +226,28 @@ def load_month(
     Bronze is deduplicated within the month and replaces that month's
     partitions; staging is written for the month; silver takes the month's
     rows newer than its own watermark, imputed from its own means.
+
+    The new fact rows are stored before they are merged. A load that was
+    stopped while merging takes the stored ones, since the table's watermark
+    and means have moved by then.
     """
+    batch_path = f"{folder}/batches/load_month={month}"
+    if _complete(spark, batch_path):
+        batch = sinks.read_observations(spark, batch_path)
+        sinks.upsert_by_key(spark, batch, f"{folder}/silver", batch_is_fixed=True)
+        return
     month_raw = month_raw.withColumn(b.SOURCE_MONTH, F.lit(month))
-    sinks.write_bronze(b.raw_to_bronze(month_raw, as_of), f"{folder}/bronze")
+    sinks.write_bronze(b.raw_to_bronze(month_raw, as_of), f"{folder}/bronze", month)
     bronze = sinks.read_bronze(spark, f"{folder}/bronze", [month]).select(*RAW_COLUMNS)
     staged_path = f"{folder}/staging/load_month={month}"
     sinks.write_observations(stage(bronze), staged_path)
     staged = sinks.read_observations(spark, staged_path)
     fact = sinks.read_observations(spark, f"{folder}/silver")
-    batch = incremental_batch(spark, staged, fact, f"{folder}/means/load_month={month}")
-    sinks.upsert_by_key(spark, batch, f"{folder}/silver")
+    sinks.write_observations(
+        incremental_batch(spark, staged, fact, f"{folder}/means/load_month={month}"), batch_path
+    )
+    batch = sinks.read_observations(spark, batch_path)
+    sinks.upsert_by_key(spark, batch, f"{folder}/silver", batch_is_fixed=True)
 
 
 def monthly_backfill(
@@ -245,8 +286,8 @@ def monthly_backfill(
     return sinks.read_observations(spark, f"{folder}/silver").select(*OBSERVATION_COLUMNS)
 
 
-def dim_date_after_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """The calendar dimension over the backfilled fact table."""
-    from stationlake.operators.marts import dim_date
-
-    return dim_date(monthly_backfill(spark, root))
+def dim_date_after_backfill(
+    spark: SparkSession, root: str, start: dt.date = CALENDAR_START
+) -> DataFrame:
+    """The calendar dimension from ``start`` over the backfilled fact table, stored as ``dim_date``."""
+    return store_mart(dim_date(monthly_backfill(spark, root), start), "dim_date")

@@ -12,8 +12,22 @@ from stationlake.session import run_folder
 from stationlake.sources.tables import read_fact
 
 
+def store_mart(mart: DataFrame, name: str) -> DataFrame:
+    """Write a mart as Parquet, make it readable as ``name`` in the session, and return it."""
+    spark, path = mart.sparkSession, run_folder(mart.sparkSession, name)
+    mart.write.parquet(path)
+    spark.read.schema(mart.schema).parquet(path).createOrReplaceTempView(name)
+    return spark.table(name)
+
+
+def expose_mart(mart: DataFrame, name: str) -> DataFrame:
+    """Make a mart readable as the view ``name``, computed when read, and return it."""
+    mart.createOrReplaceTempView(name)
+    return mart
+
+
 def station_means(spark: SparkSession, root: str) -> DataFrame:
-    return m.station_means(read_fact(spark, root))
+    return store_mart(m.station_means(read_fact(spark, root)), "station_means")
 
 
 def station_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -25,23 +39,23 @@ def station_summary_legacy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_code_counts(spark: SparkSession, root: str) -> DataFrame:
-    return m.weather_code_counts(read_fact(spark, root))
+    return expose_mart(m.weather_code_counts(read_fact(spark, root)), "weather_code_counts")
 
 
 def wind_direction_counts(spark: SparkSession, root: str) -> DataFrame:
-    return m.wind_direction_counts(read_fact(spark, root))
+    return expose_mart(m.wind_direction_counts(read_fact(spark, root)), "wind_direction_counts")
 
 
 def sky_coverage_counts(spark: SparkSession, root: str) -> DataFrame:
-    return m.sky_coverage_counts(read_fact(spark, root))
+    return expose_mart(m.sky_coverage_counts(read_fact(spark, root)), "sky_coverage_counts")
 
 
 def dim_station(spark: SparkSession, root: str) -> DataFrame:
-    return m.dim_station(read_fact(spark, root))
+    return store_mart(m.dim_station(read_fact(spark, root)), "dim_station")
 
 
 def dim_weather_code(spark: SparkSession, root: str) -> DataFrame:
-    return m.dim_weather_code(read_fact(spark, root))
+    return store_mart(m.dim_weather_code(read_fact(spark, root)), "dim_weather_code")
 
 
 def silver_sample(spark: SparkSession, root: str, n: int = 100) -> DataFrame:

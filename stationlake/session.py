@@ -25,10 +25,6 @@ SESSION_SETTINGS: dict[str, str] = {
     "spark.sql.parquet.enableVectorizedReader": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
-    # Wide rows (31 measures) carried through self-joins make constraint
-    # inference grow without bound at planning time; the filters it would
-    # add are stated explicitly where they matter.
-    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

@@ -9,6 +9,7 @@ follows the data rather than the number of tasks.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,14 @@ from pyspark.sql import functions as F
 
 from stationlake.schema import LANDING_COLUMNS, OBSERVATION_SCHEMA
 
-# How landing CSV files spell a missing field, so that empty text survives.
-NULL_TEXT = "\\N"
+# Landing text keeps its spaces, quotes, backslashes and line ends.
+CSV_TEXT = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+    "multiLine": "true",
+}
 
 # Most rows per written Parquet or CSV file.
 MAX_RECORDS_PER_FILE = 1_000_000
@@ -50,18 +57,26 @@ def write_partitioned(
     )
 
 
-def write_bronze(bronze_by_month: DataFrame, path: str) -> None:
+def write_bronze(bronze_by_month: DataFrame, path: str, month: str | None = None) -> None:
     """Bronze rows under ``load_month=YYYYMM/station_key=...``, replacing only those months.
 
+    Given ``month``, all rows are of that month and its whole folder is
+    replaced, so a station that no longer reports is gone. Without it, rows
+    of any months are written to a new folder.
+
     The station stays in the data files with its exact text; the folder
     name is a copy, so ids like ``000004`` or an empty id survive a read.
     """
-    out = bronze_by_month.select(
-        *[c for c in bronze_by_month.columns if c != "source_month"],
-        F.col("source_month").alias("load_month"),
-        F.col("station").alias("station_key"),
-    )
-    write_partitioned(out, path, ["load_month", "station_key"], sort_by=["valid"])
+    out = bronze_by_month.withColumn("station_key", F.col("station"))
+    if month:
+        out.drop("source_month").hint("rebalance", "station_key").sortWithinPartitions("station_key", "valid").write.mode(
+            "overwrite"
+        ).option("partitionOverwriteMode", "static").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(
+            "station_key"
+        ).parquet(f"{path}/load_month={month}")
+    else:
+        out = out.withColumnRenamed("source_month", "load_month")
+        write_partitioned(out, path, ["load_month", "station_key"], sort_by=["valid"], mode="errorifexists")
 
 
 def read_bronze(spark: SparkSession, path: str, months: Sequence[str] | None = None) -> DataFrame:
@@ -150,16 +165,16 @@ def upsert_by_key(
 def write_landing_csv(rows: DataFrame, path: str) -> None:
     """Landed rows as headed CSV, one folder per ``source_file`` chunk.
 
-    Each chunk holds at most 100,000 rows. Text is written as is; a null
-    is written as ``\\N`` so that empty text and null stay distinct on
-    read-back.
+    Each chunk holds at most 100,000 rows. Text is written as is, spaces
+    around it included. A null is written as nothing and empty text as a pair
+    of quotes, so they stay distinct.
     """
     out = rows.select("source_file", "line_no", *LANDING_COLUMNS)
     out = out.hint("rebalance", "source_file").sortWithinPartitions("source_file", "line_no")
     (
         out.write.mode("overwrite")
-        .option("header", True)
-        .option("nullValue", NULL_TEXT)
+        .options(**CSV_TEXT)
+        .option("nullValue", "")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file")
         .csv(path)
@@ -176,8 +191,9 @@ def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
         + [T.StructField("source_file", T.StringType())]
     )
     return (
-        spark.read.option("header", True)
-        .option("nullValue", NULL_TEXT)
+        spark.read.options(**CSV_TEXT)
+        # What the reader puts for a missing field must differ from any text.
+        .option("nullValue", uuid.uuid4().hex)
         .option("enforceSchema", False)
         .schema(schema)
         .csv(path)

@@ -47,6 +47,18 @@ def _read_or_none(spark: SparkSession, schema, path: str) -> DataFrame | None:
         raise
 
 
+def _winners_before(spark: SparkSession, folder: str, epoch: int) -> DataFrame | None:
+    """The newest answers per station and month as the last finished batch before ``epoch`` left them."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_winners")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return None
+    batches = [int(f.getPath().getName().split("=")[-1]) for f in files.listStatus(path)
+               if files.exists(path.suffix(f"/{f.getPath().getName()}/_SUCCESS"))]
+    earlier = [b for b in batches if b < epoch]
+    return _read_or_none(spark, WINNER_SCHEMA, f"{folder}/_winners/batch={max(earlier)}") if earlier else None
+
+
 def land_batch(spark: SparkSession, batch: DataFrame, epoch: int, folder: str) -> None:
     """Screen one batch of answers, land the newer usable ones, record the rejects."""
     screened = pay.screen_payloads(batch).checkpoint(eager=True)
@@ -62,7 +74,7 @@ def land_batch(spark: SparkSession, batch: DataFrame, epoch: int, folder: str) -
         .where(F.col("_r") == 1)
         .drop("_r")
     )
-    winners = _read_or_none(spark, WINNER_SCHEMA, f"{folder}/_winners")
+    winners = _winners_before(spark, folder, epoch)
     if winners is not None:
         prev = winners.select(
             "station", "month",
@@ -74,8 +86,6 @@ def land_batch(spark: SparkSession, batch: DataFrame, epoch: int, folder: str) -
             | ((F.col("fetched_at") == F.col("_prev_at")) & (F.col("request_id") > F.col("_prev_id")))
         ).drop("_prev_at", "_prev_id")
     best = best.checkpoint(eager=True)
-    if best.isEmpty():
-        return
     rows = pay.landing_rows(best.withColumn("verdict", F.lit(pay.VERDICT_OK)))
     keyed = rows.select(
         "*",
@@ -95,7 +105,8 @@ def land_batch(spark: SparkSession, batch: DataFrame, epoch: int, folder: str) -
             winners.join(new_winners.select("station", "month"), ["station", "month"], "left_anti")
             .unionByName(new_winners)
         )
-    new_winners.checkpoint(eager=True).write.mode("overwrite").parquet(f"{folder}/_winners")
+    # Every batch writes a version of its own, so a stopped batch can be repeated.
+    new_winners.write.mode("overwrite").parquet(f"{folder}/_winners/batch={epoch}")
 
 
 def start_landing_stream(

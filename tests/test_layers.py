@@ -10,6 +10,7 @@ from stationlake.functions.columns import repair_direction, sunday_week, is_week
 from stationlake.operators import bronze as b
 from stationlake.operators.marts import dim_date, station_summary
 from stationlake.operators.silver import batch_station_means, repair_and_impute
+from stationlake.sources.sinks import read_observations, write_observations
 from stationlake.operators.staging import newer_than, require_keys, stage
 from stationlake.schema import LANDING_COLUMNS, OBSERVATION_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from stationlake.sources import sinks
@@ -93,7 +94,7 @@ def test_repair_direction_cases(spark):
     assert got == [360.0, 360.0, 10.0, 200.0, 200.0, 200.0]
 
 
-def test_batch_means_and_imputation(spark):
+def test_batch_means_and_imputation(spark, scratch):
     rows = [
         raw_row(station="A", valid="2023-01-01 00:00", tmpf="10", drct="0", skyc1="CLR",
                 skyc2="FEW", skyc3="few"),
@@ -102,7 +103,8 @@ def test_batch_means_and_imputation(spark):
         raw_row(station="B", valid="2023-01-01 02:00"),
         raw_row(station="M", valid="2023-01-01 02:00", tmpf="99"),  # no station: dropped
     ]
-    staged = require_keys(stage(b.raw_to_bronze(raw_df(spark, rows), AS_OF)))
+    write_observations(stage(b.raw_to_bronze(raw_df(spark, rows), AS_OF)), f"{scratch}/staging")
+    staged = require_keys(read_observations(spark, f"{scratch}/staging"))
     silver = repair_and_impute(staged, batch_station_means(staged))
     got = {(r.station, r.observation_time.hour): r for r in silver.collect()}
     assert len(got) == 4

@@ -50,7 +50,7 @@ def test_silver_first_build_matches_brute_force(spark, sf, duck):
         (f"avg(CASE WHEN {m} = 0 THEN 360.0 WHEN {m} > 0 AND {m} <= 360 THEN {m} END) AS avg_{m}"
          if m in DIRECTIONS else f"avg({m}) AS avg_{m}") for m in MEASURES)
     sql = _silver_sql(_staged_sql(), f"SELECT station, {means} FROM ({_staged_sql()}) GROUP BY station")
-    got = layers.silver_first_build(spark, sf, AS_OF)
+    got = loads.silver_build(spark, sf, AS_OF)
     assert got.select("observation_id").distinct().count() == got.count()
     assert_same_rows(got.select(*NO_ID), duck.execute(sql).df(), digits=6)
 
@@ -60,7 +60,7 @@ def test_silver_incremental_matches_brute_force(spark, sf, duck):
     rows = (f"SELECT * FROM ({_staged_sql()}) WHERE observation_time > "
             f"(SELECT max(timezone('UTC', observation_time)) FROM silver_history)")
     sql = _silver_sql(rows, f"SELECT station, {means} FROM silver_history GROUP BY station")
-    got = layers.silver_incremental(spark, sf, AS_OF)
+    got = loads.silver_incremental(spark, sf, AS_OF)
     assert_same_rows(got.select(*NO_ID), duck.execute(sql).df(), digits=6)
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from stationlake.operators.silver import batch_station_means, repair_and_impute
-from stationlake.operators.staging import require_keys
 from stationlake.plans import layers, marts
 
 
@@ -12,16 +10,8 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_measured_means_are_broadcast(spark, sf):
-    rows = require_keys(layers.staging_rows(spark, sf))
-    means = batch_station_means(rows)
-    plan = _plan(repair_and_impute(rows, means, means_rows=50))
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-
-
 def test_no_single_partition_exchange_or_window(spark, sf):
-    for df in (layers.bronze_rows(spark, sf), layers.staging_rows(spark, sf),
-               layers.silver_first_build(spark, sf)):
+    for df in (layers.bronze_rows(spark, sf), layers.staging_rows(spark, sf)):
         plan = _plan(df)
         assert "SinglePartition" not in plan
         assert "Window" not in plan
