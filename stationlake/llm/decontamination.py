@@ -112,14 +112,14 @@ class JumpTable:
 
 
 @dataclass
-class TestStrings:
+class SearchStrings:
     """All test strings of a group of items, with the items of each."""
 
     tables: list[JumpTable]
     items: list[frozenset[str]]
 
     @classmethod
-    def build(cls, items: list[tuple[str, str | None]], window: int = WINDOW) -> TestStrings:
+    def build(cls, items: list[tuple[str, str | None]], window: int = WINDOW) -> SearchStrings:
         owners: dict[bytes, set[str]] = {}
         for item, text in items:
             found = word_list(text)
@@ -176,7 +176,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     state = documents.select(F.struct(*documents.columns).alias("row"), F.lit(None).cast(FOUND).alias("found"))
     for group in range(groups):
         own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(groups)) == group).distinct()
-        strings = spark.sparkContext.broadcast(TestStrings.build([tuple(r) for r in own.collect()], window))
+        strings = spark.sparkContext.broadcast(SearchStrings.build([tuple(r) for r in own.collect()], window))
 
         def search(batches: Iterator[pa.RecordBatch], strings=strings) -> Iterator[pa.RecordBatch]:
             for batch in batches:
