@@ -12,6 +12,7 @@ from stationlake.operators import quality as q
 from stationlake.plans.layers import BRONZE_ROWS_SQL, bronze_rows, staging_rows
 from stationlake.schema import ACCEPTED_SKY_CODES, RAW_COLUMNS
 from stationlake.sources.catalog import station_ids
+from stationlake.session import run_folder
 from stationlake.sources.tables import read_fact, read_table
 
 
@@ -116,9 +117,11 @@ def quality_report(spark: SparkSession, root: str, raise_on_error: bool = True)
         marts.dim_sky_coverage(spark),
         marts.dim_weather_code(fact),
     )
-    if raise_on_error:
-        q.enforce(report)
-    return report
+    # Stored first, so that the rules run once for the check and for the caller.
+    path = run_folder(spark, "quality_report")
+    report.write.parquet(path)
+    report = spark.read.schema(report.schema).parquet(path)
+    return q.enforce(report) if raise_on_error else report
 
 
 

@@ -265,14 +265,17 @@ def monthly_backfill(
     earlier months left it. Finished months are marked and skipped on a
     rerun, so a stopped backfill resumes where it stopped.
 
-    Given ``raw_folder`` (a routed raw folder), each month is read from its
-    own partitions; otherwise months are selected from the raw table.
+    Each month is read from its own partitions: those of ``raw_folder`` (a
+    routed raw folder) if given, else of a copy of the raw rows by month.
     """
     folder = folder or run_folder(spark, "backfill")
     if months is None:
         months = backfill_months(read_table(spark, root, "backfill_runs"))
     copy_fact(spark, read_fact(spark, root), f"{folder}/silver")
+    by_month = f"{folder}/raw"
     raw = layers.routed_raw(spark, root)
+    if not raw_folder and not _complete(spark, by_month):
+        sinks.write_partitioned(raw, by_month, [b.SOURCE_MONTH])
     for month in months:
         marker = f"{folder}/_done/month={month}"
         if _exists(spark, marker):
@@ -280,7 +283,8 @@ def monthly_backfill(
         if raw_folder:
             month_raw = read_routed_month(spark, raw_folder, month)
         else:
-            month_raw = raw.where(F.col(b.SOURCE_MONTH) == F.lit(month)).select(*RAW_COLUMNS)
+            stored = spark.read.schema(raw.schema).parquet(by_month)
+            month_raw = stored.where(F.col(b.SOURCE_MONTH) == F.lit(month)).select(*RAW_COLUMNS)
         load_month(spark, month_raw, month, folder, as_of)
         spark.createDataFrame([(month,)], "month string").write.mode("overwrite").parquet(marker)
     return sinks.read_observations(spark, f"{folder}/silver").select(*OBSERVATION_COLUMNS)

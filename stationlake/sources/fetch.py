@@ -47,13 +47,12 @@ def http_transport(timeout: float = 60.0) -> Transport:
 def _fetch_partitions(transport: Transport) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for station, month, url in zip(batch["station"], batch["month"], batch["url"]):
                 try:
                     status, body, error = transport(url)
                 except Exception as err:
                     status, body, error = None, None, f"{type(err).__name__}: {err}"
-                out.append({
+                answer = {
                     "station": station,
                     "month": month,
                     "url": url,
@@ -61,11 +60,9 @@ def _fetch_partitions(transport: Transport) -> Callable[[Iterator[pd.DataFrame]]
                     "fetched_at": pd.Timestamp(dt.datetime.now(dt.timezone.utc)),
                     "body": body,
                     "error": error,
-                })
-            frame = pd.DataFrame(out, columns=["station", "month", "url", "http_status",
-                                               "fetched_at", "body", "error"])
-            frame["http_status"] = frame["http_status"].astype("Int32")
-            yield frame
+                }
+                # One body at a time: a task never holds those of a whole batch.
+                yield pd.DataFrame([answer]).astype({"http_status": "Int32"})
 
     return run
 

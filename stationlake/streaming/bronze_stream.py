@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stationlake.functions.columns import surrogate_key
 from stationlake.operators import bronze as b
 from stationlake.schema import BRONZE_SCHEMA, LANDING_COLUMNS, RAW_COLUMNS
 from stationlake.session import run_folder
@@ -41,7 +42,8 @@ HOURLY_SCHEMA = "station string, hour_start timestamp, n_reports bigint, avg_tmp
 def bronze_from_stream(raw_stream: DataFrame, as_of: dt.datetime | Column | None = None) -> DataFrame:
     """Typed, deduplicated bronze rows from a stream of raw rows (with ``source_file``)."""
     typed = b.type_raw(b.routed_rows(raw_stream))
-    deduped = typed.dropDuplicates(RAW_COLUMNS)
+    # The state keeps a 128-bit hash of each distinct row, not its 31 values.
+    deduped = typed.withColumn("_row", surrogate_key(RAW_COLUMNS)).dropDuplicates(["_row"]).drop("_row")
     return b.null_future_times(deduped, as_of)
 
 
