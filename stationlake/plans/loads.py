@@ -45,8 +45,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write to ``path`` has ended; a stopped one leaves no ``_SUCCESS``."""
-    return _exists(spark, f"{path}/_SUCCESS")
+    """Whether the write to ``path`` has ended and was marked."""
+    return _exists(spark, f"{path}_complete/_SUCCESS")
+
+
+def _mark_complete(spark: SparkSession, path: str) -> None:
+    """Leave a marker beside ``path``: writes that replace single partitions leave none themselves."""
+    spark.range(1).write.mode("overwrite").parquet(f"{path}_complete")
 
 
 def materialize_means(spark: SparkSession, means: DataFrame, path: str) -> DataFrame:
@@ -140,6 +145,7 @@ def copy_fact(spark: SparkSession, fact: DataFrame, out: str) -> str:
     """Write the fact table into ``out`` (partitioned by month) unless a whole copy is there already."""
     if not _complete(spark, out):
         sinks.write_observations(fact, out)
+        _mark_complete(spark, out)
     return out
 
 
@@ -246,6 +252,7 @@ def load_month(
     sinks.write_observations(
         incremental_batch(spark, staged, fact, f"{folder}/means/load_month={month}"), batch_path
     )
+    _mark_complete(spark, batch_path)
     batch = sinks.read_observations(spark, batch_path)
     sinks.upsert_by_key(spark, batch, f"{folder}/silver", batch_is_fixed=True)
 
@@ -276,6 +283,7 @@ def monthly_backfill(
     raw = layers.routed_raw(spark, root)
     if not raw_folder and not _complete(spark, by_month):
         sinks.write_partitioned(raw, by_month, [b.SOURCE_MONTH])
+        _mark_complete(spark, by_month)
     for month in months:
         marker = f"{folder}/_done/month={month}"
         if _exists(spark, marker):
