@@ -12,6 +12,9 @@ from __future__ import annotations
 
 import numpy as np
 
+BLOCK = 512  # rows whose symbols are counted together
+ABOVE = np.tri(BLOCK, BLOCK, -1, dtype=np.uint8)  # ones before each offset in a block
+
 
 def equal_windows(strings: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All ``width``-byte windows that occur at least twice in ``strings``, which are UTF-8 text.
@@ -22,6 +25,10 @@ def equal_windows(strings: list[bytes], width: int) -> tuple[np.ndarray, np.ndar
     n = len(strings)
     lengths = np.fromiter(map(len, strings), np.int64, n)
     text = np.frombuffer(b"".join(strings) + bytes(width), np.uint8)
+    present = np.flatnonzero(np.bincount(text, minlength=256))  # bytes are numbered without gaps
+    number = np.zeros(256, np.uint8)
+    number[present] = np.arange(len(present))
+    text = number[text]
     ends = np.cumsum(lengths)
     wide = np.lib.stride_tricks.sliding_window_view(text, width)
 
@@ -30,23 +37,19 @@ def equal_windows(strings: list[bytes], width: int) -> tuple[np.ndarray, np.ndar
     depth = np.zeros(n, np.int16)
     symbol = _before(text, ends, lengths, owner, 0)
     alike = np.zeros(n, bool)
+    blocks = np.arange(int(lengths.sum()) + n) // BLOCK * (len(present) + 1)
     newest = np.arange(n)  # row of each string's longest suffix
     going = np.flatnonzero(lengths > 0)
     for length in range(1, int(lengths.max(initial=0)) + 1):
         # A suffix goes behind the empty ones and all that sort before its symbol and its rest.
-        order = np.argsort(symbol, kind="stable")
-        place = np.empty(len(order), np.int32)
-        place[order] = np.arange(len(order), dtype=np.int32)
-        complete = np.searchsorted(symbol[order], 1)
-        at = place[newest[going]].astype(np.int64) - complete + n
+        at = n + _places(symbol, newest[going], blocks, len(present) + 1)
         size = len(owner) + len(going)
         old = np.ones(size, bool)
         old[at] = False
-        moved = np.flatnonzero(old)
 
         def insert(column: np.ndarray, values: np.ndarray | int) -> np.ndarray:
             out = np.empty(size, column.dtype)
-            out[moved], out[at] = column, values
+            out[old], out[at] = column, values
             return out
 
         owner, depth = insert(owner, going), insert(depth, length)
@@ -67,6 +70,23 @@ def equal_windows(strings: list[bytes], width: int) -> tuple[np.ndarray, np.ndar
     return owner[shared], (lengths[owner] - depth)[shared], group[shared]
 
 
+def _places(symbol: np.ndarray, rows: np.ndarray, blocks: np.ndarray, symbols: int) -> np.ndarray:
+    """How many rows have a smaller symbol than each of ``rows``, or the same one further up.
+
+    Rows without a symbol don't count. Symbols are counted by block; only the
+    blocks that ``rows`` lie in are looked at row by row.
+    """
+    own, block, offset = symbol[rows], rows // BLOCK, rows % BLOCK
+    size = len(symbol) // BLOCK + 1
+    counts = np.bincount(blocks[:len(symbol)] + symbol, minlength=size * symbols).reshape(size, symbols)
+    upto = np.cumsum(counts, axis=0, dtype=np.int32)
+    smaller = np.cumsum(upto[-1]) - upto[-1] - upto[-1, 0]
+    padded = np.zeros(size * BLOCK, np.uint8)
+    padded[:len(symbol)] = symbol
+    alike = (padded.reshape(size, BLOCK)[block] == own[:, None]).view(np.uint8)
+    return smaller[own] + (upto - counts)[block, own] + (alike & ABOVE[offset]).sum(axis=1, dtype=np.int32)
+
+
 def _before(text: np.ndarray, ends: np.ndarray, lengths: np.ndarray, strings: np.ndarray, depth: int) -> np.ndarray:
     """The symbol before the suffix of length ``depth`` of each string, plus one; 0 at the string's start."""
     left = lengths[strings] > depth

@@ -43,7 +43,7 @@ TWIN, START, MORE = 39, 8, 8
 
 
 def _documents(documents: DataFrame) -> DataFrame:
-    twin = F.pmod(F.xxhash64("text"), F.lit(1 << 24))
+    twin = F.xxhash64("text").bitwiseAND((1 << 24) - 1)
     return documents.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), twin.alias("twin"),
         F.coalesce("text", F.lit("")).alias("text"),
@@ -190,9 +190,11 @@ def repeated_runs(documents: DataFrame, crowd: int = CROWD) -> DataFrame:
         _cut_stretches(crowd), "anchor long, id long, twin long, start long, data binary, alone boolean")
     shared = cut.where("NOT alone").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets))).applyInPandas(
         _shared_strings, "id long, twin long, start long, end long")
+    runs = whole.unionByName(shared)
+    if varied.where(F.col("crowd") > crowd).isEmpty():
+        return runs
     alone = cut.where("alone").withColumn("earlier", F.rank().over(Window.partitionBy("data").orderBy("id", "twin", "start")) > 1)
-    return whole.unionByName(shared).unionByName(
-        alone.where("earlier").select("id", "twin", "start", (F.col("start") + WIDTH).alias("end")))
+    return runs.unionByName(alone.where("earlier").select("id", "twin", "start", (F.col("start") + WIDTH).alias("end")))
 
 
 def remove_repeats(documents: DataFrame, crowd: int = CROWD) -> DataFrame:
