@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.llm.storing import stored
-from stationlake.llm.tokenizing import WordEncoder, read_tokenizer, tokenizer_file
+from stationlake.llm.tokenizing import read_tokenizer, tokenizer_file, word_encoder
 from stationlake.session import run_folder
 from stationlake.sources.tables import read_table
 
@@ -68,7 +68,7 @@ def _shard_writer(folder: str, definition: str, end_id: int) -> Callable[[Iterat
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, encoder = TaskContext.get().partitionId(), WordEncoder(definition)
+        part, encoder = TaskContext.get().partitionId(), word_encoder(definition)
         end = np.array([end_id], encoder.dtype).tobytes()
         ids, payload, filled, row = [], [], 0, 0
 
@@ -146,25 +146,26 @@ def write_token_store(
     index = keyed.withColumn("bucket", _bucket(buckets)).groupBy("bucket").applyInPandas(
         _index_writer(folder), "bucket long, file string, shards array<string>"
     )
-    width = WordEncoder(definition).dtype.itemsize
+    width = word_encoder(definition).dtype.itemsize
     return TokenStore(keyed, stored(index, "token-index"), buckets, width)
 
 
 def locate(store: TokenStore, keys: DataFrame) -> DataFrame:
     """Look up keys (``id``, ``copy``) in the index: ``shard``, ``offset``, ``length`` and ``start`` of those known."""
 
-    def look_up(keys: pd.DataFrame) -> pd.DataFrame:
+    def look_up(keys: pd.DataFrame, files: pd.DataFrame) -> pd.DataFrame:
         from stationlake.llm.keyed_index import KeyedIndex
 
-        index = KeyedIndex.from_bytes(read_file(keys["file"].iloc[0]))
+        index = KeyedIndex.from_bytes(read_file(files["file"].iloc[0]))
         ids, copies = keys["id"].to_numpy(np.int64), keys["copy"].to_numpy(np.int64)
         known, found = index.find(ids, copies)
-        shards = np.array(list(keys["shards"].iloc[0]), object)
+        shards = np.array(list(files["shards"].iloc[0]), object)
         return pd.DataFrame({"id": ids[known], "copy": copies[known]} | found | {"shard": shards[found["shard"]]})
 
-    located = keys.withColumn("bucket", _bucket(store.buckets)).join(store.index, "bucket")
-    return located.groupBy("bucket").applyInPandas(
-        look_up, "id long, copy long, shard string, offset long, length long, start long"
+    return (
+        keys.withColumn("bucket", _bucket(store.buckets)).groupBy("bucket")
+        .cogroup(store.index.groupBy("bucket"))
+        .applyInPandas(look_up, "id long, copy long, shard string, offset long, length long, start long")
     )
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 from array import array
+from functools import cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import regex
 
-REMEMBERED = 400_000  # words per worker; when full, it starts over
+REMEMBERED = 300_000  # words per worker
 
 # How byte-level tokenizers split a text before they look up pieces.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -31,6 +33,12 @@ def read_tokenizer(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+@cache
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this worker process, which keeps what it knows from task to task."""
+    return WordEncoder(definition)
+
+
 class WordEncoder:
     """Encodes whole texts exactly as the tokenizer does, word by word.
 
@@ -50,6 +58,7 @@ class WordEncoder:
         self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, list[int]] = {}  # words end in changing marks, so their parts repeat more often
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian integers of type ``dtype``."""
@@ -72,18 +81,27 @@ class WordEncoder:
         return [self._word_ids(first) if first else b"", *[self.known[word] for word in rest], *map(self._word_ids, last)]
 
     def _learn(self, words: list[str]) -> None:
+        # Frequent words come up early, so those learned first are kept.
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
+        if len(self.parts) > REMEMBERED:
+            self.parts = dict(islice(self.parts.items(), REMEMBERED // 2))
         for word in words:
             if word not in self.known:
                 self.known[word] = self._word_ids(f" {word}")
 
     def _word_ids(self, word: str) -> bytes:
         """The ids of one word. Latin ones take a shorter way, past the tokenizer's character offsets."""
+        if word.isascii() and word[0] == " " and word[1:].isalpha():
+            return array(self.code, [token.id for token in self.model.tokenize(f"\u0120{word[1:]}")]).tobytes()
         if max(word) > "\u024f":
             return self._ids([word])[0]
-        visible = [part.encode().decode("latin-1").translate(BYTE_CHARACTERS) for part in SPLIT.findall(word)]
-        return array(self.code, [token.id for part in visible for token in self.model.tokenize(part)]).tobytes()
+        found = SPLIT.findall(word)
+        for part in found:
+            if part not in self.parts:
+                visible = part.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+                self.parts[part] = [token.id for token in self.model.tokenize(visible)]
+        return array(self.code, [i for part in found for i in self.parts[part]]).tobytes()
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
