@@ -32,7 +32,7 @@ from stationlake.llm.tokenizing import read_tokenizer, tokenizer_file, word_enco
 from stationlake.session import run_folder
 from stationlake.sources.tables import read_table
 
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 8_000_000
 INDEX_KEYS = 50_000
 NO_ID = -(1 << 63)  # stands for a missing document id in the index
 

@@ -11,7 +11,7 @@ from pathlib import Path
 import numpy as np
 import regex
 
-REMEMBERED = 300_000  # words per worker
+REMEMBERED = 150_000  # words per worker
 
 # How byte-level tokenizers split a text before they look up pieces.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
