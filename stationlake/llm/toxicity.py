@@ -4,8 +4,9 @@ A recurrent classifier is fitted to a bounded sample of labelled documents and
 then scores every overlapping window of every text; a document is as toxic as
 its worst window. Nothing but the text enters a score.
 
-Null texts and texts without a word get the share of toxic documents in the
-sample as their score. Rows of ``labels`` without an id or label are ignored,
+Null texts and texts without a word get the share of toxic documents among all
+training labels as their score. The sample can't give it: it holds about as many
+toxic documents as others. Rows of ``labels`` without an id or label are ignored,
 and an id labelled both ways counts as toxic. Repeated documents are scored
 one by one.
 """
@@ -47,7 +48,9 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = SAM
     # Its size is bounded by ``per_label``, whatever the size of the tables.
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic")
     rows = texts.toPandas().sort_values(["doc_id", "text"])
-    return train(rows["text"].tolist(), rows["toxic"].to_numpy(np.int64))
+    model = train(rows["text"].tolist(), rows["toxic"].to_numpy(np.int64))
+    model.prior = counts.get(1, 0) / max(1, sum(counts.values()))
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: Classifier) -> DataFrame:

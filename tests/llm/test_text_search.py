@@ -222,5 +222,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.without_toxic(documents, labels.limit(0)).count() == documents.count()
 
 
+def test_wordless_texts_get_the_share_of_all_labels(spark):
+    rng = random.Random(6)
+    labels = {i: int(i % 9 == 0) for i in range(450)}
+    documents = spark.createDataFrame([(i, f"{sentence(rng, 9)} {'zorgu' * y}") for i, y in labels.items()], "doc_id long, text string")
+    known = spark.createDataFrame(list(labels.items()), "doc_id long, toxic int")
+    # Few documents of each label, so the sample is balanced while the labels are not.
+    model = toxicity.learn_toxicity(documents, known, per_label=20)
+    training = [y for i, y in labels.items() if zlib.crc32(str(i).encode()) % 5]
+    assert model.score([None, "", " ... "]).tolist() == pytest.approx([sum(training) / len(training)] * 3)
+
+
 def test_classifier_without_both_labels():
     assert (train(["a", "b"], np.array([0, 0])).score(["a", None]) < 0.5).all()
