@@ -46,6 +46,9 @@ class WordEncoder:
     belongs to what follows it, so the ids of a space and the characters up to
     the next one depend on nothing else, as long as white space doesn't
     continue over that border. Where it does, the words are encoded together.
+
+    Added tokens such as ``<|endoftext|>`` have ids of their own and may take in
+    white space around them, so a text that holds one is left to the tokenizer.
     """
 
     def __init__(self, definition: str) -> None:
@@ -53,7 +56,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # control strings inside a text are plain text
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.model = self.tokenizer.model
@@ -65,9 +68,11 @@ class WordEncoder:
         return b"".join(self.words(text))
 
     def words(self, text: str | None) -> list[bytes]:
-        """The ids of ``text``, word by word."""
+        """The ids of ``text``, word by word, or in one piece if it holds an added token."""
         if not text:
             return []
+        if any(token in text for token in self.added):
+            return self._ids([text])
         first, *rest = text.split(" ")
         try:
             if _runs_on(first):

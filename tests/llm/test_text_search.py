@@ -13,6 +13,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 from stationlake.llm import hamming_groups, repeated_spans, token_counts, token_store, toxicity
 from stationlake.llm.collection_bwt import equal_windows
@@ -161,8 +162,11 @@ def test_equal_windows():
         assert sorted(map(sorted, got.values())) == sorted(sorted(v) for v in want.values() if len(v) > 1)
 
 
-def test_stored_tokens_come_back(documents, rows):
-    tokenizer = word_encoder(read_tokenizer(tokenizer_file())).tokenizer
+def test_stored_tokens_come_back(spark, rows):
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    # Made-up texts that hold the tokenizer's own end mark.
+    rows = [*rows, (900, "x<|endoftext|>", "s", 1.0), (901, "one  <|endoftext|> two <|endoftext|>\n 漢字 <|endoftext", "s", 1.0)]
+    documents = spark.createDataFrame(rows, DOCUMENT)
     want, start = [], 0
     ordered = sorted(rows, key=lambda r: (r[0] is None, r[0] or 0))
     for doc_id, text, *_ in ordered:
@@ -184,7 +188,9 @@ def test_index_knows_its_keys_only():
 
 def test_edited_counts(spark, monkeypatch):
     encoder, rng = word_encoder(read_tokenizer(tokenizer_file())), random.Random(2)
-    pieces = [" ", "  ", "\n", " ", "a", "the", "'s", "12", "é", "漢字", "!?", " word", "\t"]
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    # Edits also complete and break the tokenizer's end mark.
+    pieces = [" ", "  ", "\n", " ", "a", "the", "'s", "12", "é", "漢字", "!?", " word", "\t", "<|endoftext|>", "<|endof", "text|>"]
     monkeypatch.setattr(token_counts, "SEGMENT", 12)
     for _ in range(150):
         text = "".join(rng.choices(pieces, k=rng.randint(0, 60)))
@@ -195,7 +201,7 @@ def test_edited_counts(spark, monkeypatch):
             counted.edit(start, end, new)
             text = text[:start] + new + text[end:]
             assert str(counted) == text
-            assert counted.tokens == len(encoder.tokenizer.encode(text, add_special_tokens=False).ids)
+            assert counted.tokens == len(tokenizer.encode(text, add_special_tokens=False).ids)
     edits = spark.createDataFrame(
         [(1, None, None), (2, "a b", [(0, 1, "x y")]), (3, "a", [(None, None, None)])],
         "doc_id long, text string, edits array<struct<start:int,end:int,text:string>>")
