@@ -38,14 +38,13 @@ BUCKET = 8_000  # stretches transformed together, on average
 CROWD = 100_000  # stretches around one anchor that a single task takes
 
 NO_ID = (1 << 63) - 1
-# A stretch's place: 24 bits to tell texts with one id apart, 31 of its start, 8 of its windows.
-TWIN, START, MORE = 39, 8, 8
+MORE = 8  # low bits of a stretch's place, for its windows; those above are its start
 
 
 def _documents(documents: DataFrame) -> DataFrame:
-    twin = F.xxhash64("text").bitwiseAND((1 << 24) - 1)
+    """``documents`` with a hash of the text, ``twin``, that tells those with one id apart."""
     return documents.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), twin.alias("twin"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("twin"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
 
@@ -112,25 +111,25 @@ def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             start = first - (part_ends[owner] - np.diff(part_ends, prepend=0)[owner]) + parts[owner, 2]
             yield pa.record_batch({
                 "anchor": anchors.view(np.int64), "content": content.view(np.int64), "id": parts[owner, 0],
-                "place": parts[owner, 1] << TWIN | start << START | (last - first),
+                "twin": parts[owner, 1], "place": start << MORE | (last - first),
             })
 
 
 def _repeated(stretches: DataFrame) -> DataFrame:
     """Stretches that share their anchor: whole repeats, and the first ones of anchors with different stretches."""
     anchor = Window.partitionBy("anchor")
-    same = Window.partitionBy("anchor", "content").orderBy("id", "place")
+    same = Window.partitionBy("anchor", "content").orderBy("id", "twin", "place")
     return (
         stretches.withColumn("whole", F.rank().over(same) > 1)
         .withColumn("varied", F.min("content").over(anchor) != F.max("content").over(anchor))
         .withColumn("crowd", F.when(F.col("varied"), F.count_if(~F.col("whole")).over(anchor)))
         .where("whole OR varied")
-        .select("anchor", "id", "place", "whole", "crowd")
+        .select("anchor", "id", "twin", "place", "whole", "crowd")
     )
 
 
 def _start() -> Column:
-    return F.shiftright("place", START).bitwiseAND((1 << TWIN - START) - 1)
+    return F.shiftright("place", MORE)
 
 
 def _last() -> Column:
@@ -145,7 +144,7 @@ def _cut_stretches(crowd: int):
             for doc_id, twin, text, wanted in zip(*(batch.column(c) for c in ("id", "twin", "text", "wanted"))):
                 data, rows = text.as_py().encode(), []
                 for s in wanted.as_py():
-                    start, more = s["place"] >> START & (1 << TWIN - START) - 1, s["place"] & (1 << MORE) - 1
+                    start, more = s["place"] >> MORE, s["place"] & (1 << MORE) - 1
                     if s["crowd"] <= crowd:
                         rows.append((s["anchor"], start, data[start:start + more + WIDTH], False))
                     else:
@@ -180,8 +179,8 @@ def _shared_strings(bucket: pd.DataFrame) -> pd.DataFrame:
 def repeated_runs(documents: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Stretches of text that occur earlier: ``id``, ``twin``, ``start`` and ``end``, which may overlap."""
     texts = _documents(documents)
-    found = texts.mapInArrow(_find_stretches, "anchor long, content long, id long, place long")
-    repeated = stored(_repeated(found), "repeated-stretches").withColumn("twin", F.shiftright("place", TWIN))
+    found = texts.mapInArrow(_find_stretches, "anchor long, content long, id long, twin long, place long")
+    repeated = stored(_repeated(found), "repeated-stretches")
     whole = repeated.where("whole").select("id", "twin", _start().alias("start"), (_last() + WIDTH).alias("end"))
     varied = repeated.where("NOT whole")
     buckets = varied.count() // BUCKET + 1

@@ -148,6 +148,19 @@ def test_repeated_passages(documents, rows, crowd):
     assert sorted(got, key=str) == sorted(plain_repeats(rows), key=str)
 
 
+def test_texts_without_an_id_keep_their_own_passages(spark):
+    rng = random.Random(8)
+    shared, own = sentence(rng, 60), sentence(rng, 60)
+    # Two texts whose hashes agree in their low bits; only the first repeats something.
+    low = lambda text: xxhash.xxh64_intdigest(text.encode(), 42) % (1 << 24)
+    known = {low(f"{i} {shared}"): f"{i} {shared}" for i in range(20_000)}
+    other = next(text for i in range(20_000) if low(text := f"{i} {own}") in known)
+    rows = [(1, shared), (None, known[low(other)]), (None, other)]
+    kept = {r.n_bytes: bytes(r.kept).decode() for r in repeated_spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept[len(other.encode())] == other
+    assert shared not in kept[len(rows[1][1].encode())]
+
+
 def test_equal_windows():
     rng = random.Random(3)
     for _ in range(100):
