@@ -3,12 +3,13 @@
 Strong patterns are reported wherever they occur: assignments to names such
 as ``password``, access identifiers, and long hexadecimal strings. Weak parts
 (random-looking strings, login names, service addresses) are common in clean
-text. They are joined with the other parts whose start lies within a scope of
-``SCOPE`` characters, and reported only where complementary parts co-occur:
-a random string needs an identifier, a login name needs a secret, and an
-address needs both.
+text. They are joined with the parts of other roles that at most ``SCOPE``
+characters separate, from the end of one to the start of the next, and
+reported only where complementary parts co-occur: a random string needs an
+identifier, a login name needs a secret, and an address needs both. The
+report names the parts that belong together.
 
-Only expressions and windows are used. Offsets count code points. A null text
+Only expressions, windows and joins are used. Offsets count code points. A null text
 is empty and has no spans. Repeated rows get one result each. Extra columns
 are ignored.
 """
@@ -20,9 +21,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stationlake.llm.storing import stored
 from stationlake.sources.tables import read_table
 
 SCOPE = 200
+BLOCK = 256  # characters; parts meet in the blocks of text that they reach
 
 
 @dataclass(frozen=True)
@@ -70,12 +73,10 @@ def _matches(text: Column, number: int, part: Part) -> Column:
     return F.when(text.rlike(part.pattern), F.filter(listed, lambda m: m["found"].isNotNull())).otherwise(nothing)
 
 
-def credential_spans(documents: DataFrame, parts: tuple[Part, ...] = PARTS, scope: int = SCOPE) -> DataFrame:
-    """Reported spans of each distinct document.
+def _located(documents: DataFrame, parts: tuple[Part, ...]) -> DataFrame:
+    """All parts of each distinct document, strong or weak, with their places.
 
-    One row per span with ``doc_id``, ``key``, ``copies`` (rows alike in id
-    and text), ``kind_no``, ``kind``, ``strong``, ``start`` and ``end``; a
-    document without any has one row with null kind.
+    A document without any has a row with null kind.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = (
@@ -96,7 +97,7 @@ def credential_spans(documents: DataFrame, parts: tuple[Part, ...] = PARTS, scop
         if p.value_length:
             value = F.regexp_extract("found", p.pattern, 1)
             valued = valued & ((F.col("kind_no") != n) | (F.length(value) >= p.value_length))
-    placed = (
+    return (
         found.select(*document, "copies", F.explode_outer("matches").alias("m"))
         .select(*document, "copies", "m.*")
         .withColumn("end", F.sum(F.col("gap") + F.length("found")).over(so_far))
@@ -107,26 +108,61 @@ def credential_spans(documents: DataFrame, parts: tuple[Part, ...] = PARTS, scop
                 *[F.when(valued, F.col(c)).alias(c.split(".")[-1])
                   for c in ("kind_no", "part.kind", "part.role", "part.strong", "start", "end")])
     )
-    near = Window.partitionBy(*document).orderBy("start").rangeBetween(-scope, scope)
-    before = Window.partitionBy(*document).orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
-    has = {
-        role: F.coalesce(F.max((F.col("role") == role).cast("int")).over(near), F.lit(0)) == 1
-        for role in ("identifier", "secret")
-    }
+
+def _linked(located: DataFrame, scope: int) -> DataFrame:
+    """``located`` with ``mates``, the parts of other roles within ``scope`` characters of each part."""
+    part = F.struct("start", "kind_no", "end", "kind", "role", "strong")
+
+    def block(at: Column) -> Column:
+        return F.floor(at / BLOCK)
+
+    known = located.where("kind IS NOT NULL").select("doc_id", "key", "copies", part.alias("part"))
+    # The later part of a pair is looked for in the one block where it starts, so a pair is found once.
+    one = known.withColumn("block", F.explode(F.sequence(block(F.col("part.start")), block(F.col("part.end") + scope)))).alias("one")
+    two = known.withColumn("block", block(F.col("part.start"))).alias("two")
+    first, second = F.col("one.part"), F.col("two.part")
+    # A weak part inside a strong span is that span's own text.
+    own = (first["end"] >= second["end"]) & first["strong"] & ~second["strong"]
+    pairs = one.join(
+        two,
+        (F.col("one.key") == F.col("two.key")) & (F.col("one.block") == F.col("two.block"))
+        & F.col("one.doc_id").eqNullSafe(F.col("two.doc_id"))
+        & (first < second) & (first["role"] != second["role"]) & (second["start"] <= first["end"] + scope) & ~own,
+    )
+    document = [F.col(f"one.{c}") for c in ("doc_id", "key", "copies")]
+    return (
+        located.select("doc_id", "key", "copies", part.alias("part"), F.lit(None).cast(known.schema["part"].dataType).alias("mate"))
+        .unionByName(pairs.select(*document, first.alias("part"), second.alias("mate")))
+        .unionByName(pairs.select(*document, second.alias("part"), first.alias("mate")))
+        .groupBy("doc_id", "key", "copies", "part").agg(F.collect_list("mate").alias("mates"))
+        .select("doc_id", "key", "copies", "part.*", "mates")
+    )
+
+
+def credential_spans(documents: DataFrame, parts: tuple[Part, ...] = PARTS, scope: int = SCOPE) -> DataFrame:
+    """Reported spans of each distinct document.
+
+    One row per span with ``doc_id``, ``key``, ``copies`` (rows alike in id
+    and text), ``kind_no``, ``kind``, ``role``, ``strong``, ``start``, ``end``
+    and ``mates``, the parts of other roles that belong to it; a document
+    without any has one row with null kind.
+    """
+    # Parts are few beside the texts, which are searched only once.
+    linked = _linked(stored(_located(documents, parts), "credential-parts"), scope)
+    before = Window.partitionBy("doc_id", "key").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    has = {role: F.array_contains(F.col("mates.role"), role) for role in ("identifier", "secret")}
     # A weak part inside a strong span is that span's own text.
     inside = F.coalesce(F.max(F.when(F.col("strong"), F.col("end"))).over(before), F.lit(0)) >= F.col("end")
-    linked = (
+    complete = (
         F.when(F.col("role") == "secret", has["identifier"])
         .when(F.col("role") == "identifier", has["secret"])
         .otherwise(has["identifier"] & has["secret"])
     )
-    judged = placed.withColumn(
-        "reported", F.col("strong") | (linked & ~inside)
-    )
+    judged = linked.withColumn("reported", F.col("strong") | (complete & ~inside))
     # Documents whose spans all fall away keep a row without a kind.
     return judged.select(
-        *document, "copies",
-        *[F.when(F.col("reported"), F.col(c)).alias(c) for c in ("kind_no", "kind", "strong", "start", "end")],
+        "doc_id", "key", "copies",
+        *[F.when(F.col("reported"), F.col(c)).alias(c) for c in ("kind_no", "kind", "role", "strong", "start", "end", "mates")],
     )
 
 
@@ -136,15 +172,26 @@ def _joined(condition: Column) -> Column:
     return F.array_join(F.transform(F.sort_array(F.collect_list(F.when(condition, span))), lambda s: s["text"]), ",")
 
 
+def _links() -> Column:
+    """Pairs of parts that belong together: secrets with identifiers, and endpoints with both."""
+    name = lambda part: F.concat_ws(":", part["kind"], part["start"], part["end"])
+    part = {c: F.col(c) for c in ("kind", "start", "end")}
+    wanted = F.filter("mates", lambda m: (m["role"] == "identifier") | ((F.col("role") == "endpoint") & (m["role"] == "secret")))
+    pairs = F.transform(wanted, lambda m: F.struct(F.col("start").alias("at"), m.alias("mate"), F.concat_ws("+", name(part), name(m)).alias("text")))
+    listed = F.flatten(F.collect_list(F.when(F.col("role") != "identifier", pairs)))
+    return F.array_join(F.transform(F.sort_array(listed), lambda p: p["text"]), ",")
+
+
 def secret_report(documents: DataFrame, parts: tuple[Part, ...] = PARTS, scope: int = SCOPE) -> DataFrame:
-    """Per document: matches of each strong kind, a digest of them, and all reported spans."""
+    """Per document: matches of each strong kind, a digest of them, all reported spans, and ``links`` between parts."""
     counts = [
         F.count_if(F.col("kind") == p.kind).alias(f"n_{p.kind}") for p in parts if p.strong
     ]
     return (
         credential_spans(documents, parts, scope)
         .groupBy("doc_id", "key", "copies")
-        .agg(*counts, F.sha2(_joined(F.col("strong")), 256).alias("base_sha256"), _joined(F.col("kind").isNotNull()).alias("spans"))
+        .agg(*counts, F.sha2(_joined(F.col("strong")), 256).alias("base_sha256"), _joined(F.col("kind").isNotNull()).alias("spans"),
+             _links().alias("links"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
         .drop("key", "copies", "copy")
     )
