@@ -4,7 +4,8 @@ A document is cut into segments at places where its tokens can't run on. A
 tree over the segments holds sums of characters and tokens. An edit is located
 through the character sums; only the segments that it touches are encoded
 again, together with a neighbour where white space now runs over the border,
-and the sums above them are corrected.
+and the sums above them are corrected. The segments are returned with their
+counts; given back with later edits, they spare encoding the whole text again.
 
 Edits apply in order; offsets count characters of the text as it is by then
 and are held to its length. A null text is empty; null edits change nothing.
@@ -24,19 +25,22 @@ from pyspark.sql import functions as F
 from stationlake.llm.tokenizing import read_tokenizer, tokenizer_file, word_encoder
 
 SEGMENT = 400  # characters, at least
+TEXTS_AT_ONCE = 500
+SEGMENTS = pa.list_(pa.struct({"text": pa.string(), "n_chars": pa.int64(), "n_tokens": pa.int64()}))
 BORDER = re.compile(r"(?<=[^\s\x1c-\x1f\x85]) ")
 
 
 class CountedText:
-    """A text with the number of its tokens."""
+    """A text with the number of its tokens. ``counted`` holds its segments if they are known."""
 
-    def __init__(self, text: str, encoder) -> None:
+    def __init__(self, text: str, encoder, counted: list[dict] | None = None) -> None:
         self.encoder, self.encoded = encoder, 0
-        self.segments = list(self._cut(text)) or [""]
+        counted = counted or self._counted(list(self._cut(text)) or [""])
+        self.segments = [s["text"] for s in counted]
         self.size = 1 << (len(self.segments) - 1).bit_length()
         self.sums = np.zeros((2 * self.size, 2), np.int64)  # characters and tokens below each node
         leaves = slice(self.size, self.size + len(self.segments))
-        self.sums[leaves] = [(len(s), self._count(s)) for s in self.segments]
+        self.sums[leaves] = [(s["n_chars"], s["n_tokens"]) for s in counted]
         for node in range(self.size - 1, 0, -1):
             self.sums[node] = self.sums[2 * node] + self.sums[2 * node + 1]
 
@@ -49,6 +53,17 @@ class CountedText:
         if start < len(text):
             yield text[start:]
 
+    def _counted(self, segments: list[str]) -> list[dict]:
+        return [{"text": s, "n_chars": len(s), "n_tokens": self._count(s)} for s in segments]
+
+    def counted(self) -> list[dict]:
+        """The segments with their characters and tokens. Those that edits made long are cut again."""
+        out = []
+        for text, (chars, tokens) in zip(self.segments, self.sums[self.size:].tolist()):
+            pieces = list(self._cut(text))
+            out += self._counted(pieces) if len(pieces) > 1 else [{"text": text, "n_chars": chars, "n_tokens": tokens}] * len(pieces)
+        return out
+
     def _count(self, text: str) -> int:
         self.encoded += len(text)
         return len(self.encoder.encode(text)) // self.encoder.dtype.itemsize
@@ -103,24 +118,32 @@ def count_edited(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
     """Token counts of documents before and after their ``edits``, an array of (``start``, ``end``, ``text``).
 
     ``n_encoded`` is the number of characters that the edits had encoded again.
+    ``segments`` holds the edited text in counted pieces. ``documents`` have
+    either a ``text`` or the ``segments`` that an earlier call returned.
     """
     definition = read_tokenizer(tokenizer_path or tokenizer_file())
+    known = "segments" in documents.columns
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text, edits in zip(batch.column("text"), batch.column("edits")):
-                counted = CountedText(text.as_py() or "", word_encoder(definition))
-                before, first = counted.tokens, counted.encoded
-                for e in edits.as_py() or ():
-                    if e and e["start"] is not None:
-                        counted.edit(e["start"], e["start"] if e["end"] is None else e["end"], e["text"] or "")
-                rows.append((before, counted.tokens, counted.encoded - first))
-            before, after, encoded = zip(*rows) if rows else ((), (), ())
-            yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "n_before": pa.array(before, pa.int64()),
-                "n_tokens": pa.array(after, pa.int64()), "n_encoded": pa.array(encoded, pa.int64()),
-            })
-
-    return documents.select(F.col("doc_id").cast("long"), "text", "edits").mapInArrow(
-        count, "doc_id long, n_before long, n_tokens long, n_encoded long")
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                some, rows = batch.slice(at, TEXTS_AT_ONCE), []
+                for content, edits in zip(some.column("content"), some.column("edits")):
+                    text, segments = ("", content.as_py()) if known else (content.as_py() or "", None)
+                    counted = CountedText(text, word_encoder(definition), segments)
+                    before, first = counted.tokens, counted.encoded
+                    for e in edits.as_py() or ():
+                        if e and e["start"] is not None:
+                            counted.edit(e["start"], e["start"] if e["end"] is None else e["end"], e["text"] or "")
+                    segments = counted.counted()
+                    rows.append((before, counted.tokens, counted.encoded - first, segments))
+                before, after, encoded, segments = zip(*rows)
+                yield pa.record_batch({
+                    "doc_id": some.column("doc_id"), "n_before": pa.array(before, pa.int64()),
+                    "n_tokens": pa.array(after, pa.int64()), "n_encoded": pa.array(encoded, pa.int64()),
+                    "segments": pa.array(segments, SEGMENTS),
+                })
+
+    content = F.col("segments" if known else "text").alias("content")
+    return documents.select(F.col("doc_id").cast("long"), content, "edits").mapInArrow(
+        count, "doc_id long, n_before long, n_tokens long, n_encoded long, segments array<struct<text:string,n_chars:long,n_tokens:long>>")

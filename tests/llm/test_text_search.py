@@ -221,6 +221,20 @@ def test_edited_counts(spark, monkeypatch):
     assert [(r.n_before, r.n_tokens) for r in token_counts.count_edited(edits).orderBy("doc_id").collect()] == [(0, 0), (2, 3), (1, 1)]
 
 
+def test_later_edits_start_from_counted_segments(spark):
+    rng, edit = random.Random(9), "array<struct<start:int,end:int,text:string>>"
+    text, new = sentence(rng, 3_000), sentence(rng, 1_000)
+    first = token_counts.count_edited(spark.createDataFrame([(1, text, [(50, 60, new)]), (2, None, [])], f"doc_id long, text string, edits {edit}"))
+    later = spark.createDataFrame([(1, [(5_000, 5_003, "x y")]), (2, [(0, 0, "a b")])], f"doc_id long, edits {edit}")
+    got = {r.doc_id: r for r in token_counts.count_edited(first.select("doc_id", "segments").join(later, "doc_id")).collect()}
+    text = text[:50] + new + text[60:]
+    text = text[:5_000] + "x y" + text[5_003:]
+    assert "".join(s.text for s in got[1].segments) == text
+    assert got[1].n_tokens == len(Tokenizer.from_file(tokenizer_file()).encode(text, add_special_tokens=False).ids)
+    assert got[1].n_encoded < 2_000 < len(text)
+    assert (got[2].n_before, got[2].n_tokens) == (0, 2)
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(5)
     # Made-up marker stems stand for toxic words; endings vary.
