@@ -19,6 +19,7 @@ a station holding a large share of the rows does not load one task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +31,13 @@ from stationlake.functions.columns import (
     parse_minute_time,
     routed_name_parts,
 )
-from stationlake.schema import DOUBLE_COLUMNS, RAW_COLUMNS, TIME_COLUMN
+from stationlake.schema import BRONZE_SCHEMA, RAW_COLUMNS, TIME_COLUMN
 
 SOURCE_MONTH = "source_month"
 
+# How text becomes a value of each type that a bronze column can have.
+PARSERS = {"string": lambda text: text, "double": decimal_or_null, "timestamp": parse_minute_time}
+
 
 def as_of_literal(as_of: dt.datetime | Column | None = None) -> Column:
     """``as_of`` as a timestamp literal; by default the moment of the call.
@@ -60,20 +64,19 @@ def routed_rows(raw: DataFrame, file_column: str = "source_file") -> DataFrame:
     return raw.where(matches).withColumn(SOURCE_MONTH, F.concat(year, month))
 
 
-def type_raw(raw: DataFrame) -> DataFrame:
+def type_raw(raw: DataFrame, types: Mapping[str, str] | None = None) -> DataFrame:
     """Steps 1-3: markers to null, time parsed, numbers cast; one projection.
 
+    ``types`` gives columns another type than the layer's own: ``timestamp``,
+    ``double`` or ``string``, each read as strictly as there.
+
     Columns beyond the 31 raw fields (``metar``, file names) are dropped,
     except ``source_month`` which is carried along when present.
     """
     exprs = []
     for name in RAW_COLUMNS:
-        value = missing_to_null(name)
-        if name == TIME_COLUMN:
-            value = parse_minute_time(value)
-        elif name in DOUBLE_COLUMNS:
-            value = decimal_or_null(value)
-        exprs.append(value.alias(name))
+        kind = (types or {}).get(name, BRONZE_SCHEMA[name].dataType.simpleString())
+        exprs.append(PARSERS[kind](missing_to_null(name)).alias(name))
     if SOURCE_MONTH in raw.columns:
         exprs.append(F.col(SOURCE_MONTH))
     return raw.select(*exprs)
@@ -95,6 +98,8 @@ def null_future_times(df: DataFrame, as_of: dt.datetime | Column | None = None)
     return df.withColumn(TIME_COLUMN, null_after(TIME_COLUMN, as_of_literal(as_of)))
 
 
-def raw_to_bronze(raw: DataFrame, as_of: dt.datetime | Column | None = None) -> DataFrame:
-    """Clean, type and deduplicate raw rows into bronze rows (steps 1-5)."""
-    return null_future_times(deduplicate(type_raw(raw)), as_of)
+def raw_to_bronze(
+    raw: DataFrame, as_of: dt.datetime | Column | None = None, types: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Clean, type and deduplicate raw rows into bronze rows (steps 1-5); ``types`` as in ``type_raw``."""
+    return null_future_times(deduplicate(type_raw(raw, types)), as_of)

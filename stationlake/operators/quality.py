@@ -8,7 +8,9 @@ aggregate, so a report costs one scan per table rather than one per rule.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -193,10 +195,9 @@ def bronze_checks(bronze: DataFrame, threshold: float = 0.2) -> DataFrame:
         finding("duplicates", None, F.col("total") - F.col("distinct_rows"),
                 F.when(F.col("total") > F.col("distinct_rows"), "warn").otherwise("pass")),
         finding("schema", None, F.lit(float(mismatched)), F.lit("warn" if mismatched else "pass")),
-        finding("null_ratio", "station", F.col("null_station") / total,
-                F.when(F.col("null_station") / total > threshold, "warn").otherwise("pass")),
-        finding("null_ratio", "valid", F.col("null_valid") / total,
-                F.when(F.col("null_valid") / total > threshold, "warn").otherwise("pass")),
+        *[finding("null_ratio", name, F.try_divide(f"null_{name}", total),
+                  F.when(F.try_divide(f"null_{name}", total) > threshold, "warn").otherwise("pass"))
+          for name in ("station", "valid")],
     )
     # An empty table reports only its row count.
     kept = F.when(F.col("total") > 0, findings).otherwise(F.slice(findings, 1, 1))
@@ -274,6 +275,85 @@ def fact_rules_report(
     )
 
 
+@dataclass(frozen=True)
+class ModelTest:
+    """One declared test: ``condition`` is a comparison ('>= 0') or a list of accepted values ('FEW,OVC')."""
+
+    model: str
+    test: str
+    column: str
+    condition: str | None = None
+
+    def failing(self) -> Column:
+        """True on rows that fail; uniqueness is judged on groups instead."""
+        value = F.col(self.column)
+        match self.test:
+            case "not_null":
+                return value.isNull()
+            case "expression":
+                return value.isNotNull() & ~F.expr(f"`{self.column}` {self.condition}")
+            case "accepted_values":
+                return value.isNotNull() & ~value.isin(self.condition.split(","))
+        raise ValueError(f"unknown test {self.test}")
+
+
+def _tests(model: str, tests: str, *columns: str) -> list[ModelTest]:
+    return [ModelTest(model, test, column) for column in columns for test in tests.split()]
+
+
+# The tests declared for staging, the dimensions and the station aggregates.
+MODEL_TESTS: list[ModelTest] = [
+    *_tests("staging_build", "unique not_null", "observation_id"),
+    *_tests("staging_build", "not_null", "station", "observation_time"),
+    *[ModelTest("staging_build", "expression", c, limit) for c in DIRECTIONS for limit in (">= 0", "<= 360")],
+    ModelTest("staging_build", "accepted_values", "sky_level_1_coverage", ",".join(ACCEPTED_SKY_CODES)),
+    *_tests("station_means", "unique not_null", "station"),
+    *_tests("dim_station", "unique not_null", "station"),
+    *_tests("dim_station", "not_null", "lat", "lon"),
+    *_tests("station_summary", "unique not_null", "station"),
+    *_tests("station_summary", "not_null", "lat", "lon"),
+    *_tests("dim_sky_coverage", "unique not_null", "sky_level_coverage"),
+    *_tests("dim_weather_code", "unique not_null", "weather_code"),
+    *_tests("dim_date", "unique not_null", "date_day"),
+    *_tests("dim_date", "not_null", "year", "month", "week_of_year", "is_weekend"),
+    *_tests("weather_code_counts", "not_null", "station", "present_weather_code"),
+    *_tests("wind_direction_counts", "not_null", "station", "wind_direction"),
+    *_tests("sky_coverage_counts", "not_null", "station", "sky_level_1_coverage"),
+]
+
+
+def run_model_tests(models: Mapping[str, DataFrame], tests: Iterable[ModelTest] = tuple(MODEL_TESTS)) -> DataFrame:
+    """One row per test: (model, test, column_name, condition, failures, severity, status).
+
+    All tests of a model are one aggregate over it. Where a column has to be
+    unique, rows are first counted by its values, with the failures of the other
+    tests beside them; the second column to be unique in one model costs
+    another pass. Nulls fail only not_null; for unique, every row of a repeated
+    value fails. Failures are warnings.
+    """
+    by_model: dict[str, list[ModelTest]] = {}
+    for test in tests:
+        by_model.setdefault(test.model, []).append(test)
+    reports = []
+    for model, declared in by_model.items():
+        keys = [t for t in declared if t.test == "unique"]
+        by_row = [t for t in declared if t.test != "unique"]
+        for key in keys or [None]:
+            rows = [F.count_if(t.failing()).alias(f"n{i}") for i, t in enumerate(by_row)]
+            counted = models[model].groupBy(*[F.col(key.column).alias("key")] if key else []).agg(F.count("*").alias("rows"), *rows)
+            sums = [F.coalesce(F.sum(f"n{i}"), F.lit(0)).alias(f"n{i}") for i in range(len(by_row))]
+            if key:
+                repeated = F.when(F.col("key").isNotNull() & (F.col("rows") > 1), F.col("rows"))
+                sums.append(F.coalesce(F.sum(repeated), F.lit(0)).alias("repeated"))
+            labels = [(t.model, t.test, t.column, t.condition) for t in [*by_row, *([key] if key else [])]]
+            reports.append(_stack(counted.agg(*sums), labels, ["failures"]))
+            by_row = []
+    return reduce(DataFrame.unionByName, reports).select(
+        F.col("l0").alias("model"), F.col("l1").alias("test"), F.col("l2").alias("column_name"),
+        F.col("l3").cast("string").alias("condition"), F.col("failures").cast("bigint"), F.lit("warn").alias("severity"),
+        F.when(F.col("failures") == 0, "pass").otherwise("warn").alias("status"))
+
+
 class QualityError(RuntimeError):
     """An error-severity data test failed."""
 

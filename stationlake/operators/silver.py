@@ -52,6 +52,34 @@ def fact_station_means(silver: DataFrame) -> DataFrame:
     return silver.groupBy("station").agg(*[F.avg(m).alias(mean_name(m)) for m in MEASURES])
 
 
+def station_sums(rows: DataFrame) -> DataFrame:
+    """Per station what its means are made of: rows, latest time, and each measure's sum and count.
+
+    Sums of different rows can be merged, so a load adds its own rows to the
+    stored sums and never reads the fact table to know its means or its end.
+    """
+    return rows.groupBy("station").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.max("observation_time").alias("last_time"),
+        *[F.sum(m).alias(f"sum_{m}") for m in MEASURES],
+        *[F.count(m).alias(f"count_{m}") for m in MEASURES],
+    )
+
+
+def merge_sums(sums: DataFrame, more: DataFrame) -> DataFrame:
+    """Sums over the rows of both."""
+    added = [c for c in sums.columns if c not in ("station", "last_time")]
+    merged = sums.unionByName(more).groupBy("station").agg(
+        F.max("last_time").alias("last_time"), *[F.sum(c).alias(c) for c in added])
+    return merged.select(*sums.columns)
+
+
+def means_of_sums(sums: DataFrame) -> DataFrame:
+    """Station means, as ``fact_station_means`` has them, with the station's ``observations``."""
+    means = [F.try_divide(f"sum_{m}", f"count_{m}").alias(mean_name(m)) for m in MEASURES]
+    return sums.select("station", "observations", *means)
+
+
 def attach_station_means(rows: DataFrame, means: DataFrame) -> DataFrame:
     """Left join each row to its station's means."""
     return rows.join(means, "station", "left")

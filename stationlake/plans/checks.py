@@ -10,6 +10,8 @@ from stationlake.operators import audit
 from stationlake.operators import marts
 from stationlake.operators import quality as q
 from stationlake.plans.layers import BRONZE_ROWS_SQL, bronze_rows, staging_rows
+from stationlake.plans.loads import stored_staging
+from stationlake.plans.marts import mart_tables, mart_views
 from stationlake.schema import ACCEPTED_SKY_CODES, RAW_COLUMNS
 from stationlake.sources.catalog import station_ids
 from stationlake.session import run_folder
@@ -65,6 +67,15 @@ def bronze_quality_checks(
     return q.bronze_checks(bronze_rows(spark, root, as_of))
 
 
+def model_test_report(
+    spark: SparkSession, root: str, as_of: dt.datetime | Column | None = None
+) -> DataFrame:
+    """The declared tests of staging, dimensions and station aggregates. Failures are warnings and never raise."""
+    fact = read_fact(spark, root)
+    models = {"staging_build": stored_staging(spark, root, as_of)} | mart_tables(fact) | mart_views(fact)
+    return q.run_model_tests(models)
+
+
 def check_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Total and distinct bronze rows."""
     return q.check_duplicates(bronze_rows(spark, root))

@@ -9,6 +9,7 @@ every task filters against the same value.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,9 @@ EMPTY_WATERMARK = dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def high_water_mark(fact: DataFrame) -> dt.datetime:
+def high_water_mark(fact: DataFrame, column: str = "observation_time") -> dt.datetime:
     """Latest observation time of the fact table, or 1900-01-01 if it is empty."""
-    micros = fact.agg(F.max(F.unix_micros("observation_time"))).first()[0]
+    micros = fact.agg(F.max(F.unix_micros(column))).first()[0]
     if micros is None:
         return EMPTY_WATERMARK
     return _EPOCH + dt.timedelta(microseconds=micros)
@@ -43,11 +44,11 @@ def raw_month(spark: SparkSession, root: str, month: str) -> DataFrame:
 
 
 def bronze_rows(
-    spark: SparkSession, root: str, as_of: dt.datetime | Column | None = None
+    spark: SparkSession, root: str, as_of: dt.datetime | Column | None = None, types: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The bronze layer over all routable raw rows (31 typed columns)."""
+    """The bronze layer over all routable raw rows (31 columns, typed by ``types`` where it names them)."""
     raw = routed_raw(spark, root).drop(bronze_ops.SOURCE_MONTH)
-    return bronze_ops.raw_to_bronze(raw, as_of)
+    return bronze_ops.raw_to_bronze(raw, as_of, types)
 
 
 def bronze_rows_by_month(

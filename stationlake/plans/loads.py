@@ -8,12 +8,18 @@ never let a write change the means or the watermark it is based on.
 ``monthly_backfill`` loads months in order. Each finished month leaves a
 marker; a rerun skips finished months, and a restart after a failure
 resumes at the first unfinished month and reaches the same final table.
+Sums and counts per station are kept beside the fact table. Every month adds
+its rows to them, so that means and watermark cost no scan of the table.
+
+``versioned_backfill`` loads the same months but changes no stored file: each
+month is published as a version that names the folders it consists of.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,18 +27,22 @@ from pyspark.sql import functions as F
 from stationlake.functions.columns import month_label
 from stationlake.operators import bronze as b
 from stationlake.operators.marts import CALENDAR_START, dim_date
+from stationlake.operators.quality import bronze_checks
 from stationlake.operators.silver import (
     batch_station_means,
     fact_station_means,
+    means_of_sums,
+    merge_sums,
     repair_and_impute,
+    station_sums,
 )
 from stationlake.operators.staging import newer_than, require_keys, stage
 from stationlake.plans import layers
 from stationlake.plans.ingest import read_routed_month
 from stationlake.plans.marts import store_mart
-from stationlake.schema import OBSERVATION_COLUMNS, RAW_COLUMNS
+from stationlake.schema import OBSERVATION_COLUMNS, RAW_COLUMNS, STATION_MEANS_COLUMNS
 from stationlake.session import run_folder
-from stationlake.sources import sinks
+from stationlake.sources import sinks, versions
 from stationlake.sources.catalog import run_months
 from stationlake.sources.tables import read_fact, read_table
 
@@ -44,12 +54,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
+def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the write to ``path`` has ended and was marked."""
     return _exists(spark, f"{path}_complete/_SUCCESS")
 
 
-def _mark_complete(spark: SparkSession, path: str) -> None:
+def mark_complete(spark: SparkSession, path: str) -> None:
     """Leave a marker beside ``path``: writes that replace single partitions leave none themselves."""
     spark.range(1).write.mode("overwrite").parquet(f"{path}_complete")
 
@@ -143,9 +153,9 @@ def silver_build(
 
 def copy_fact(spark: SparkSession, fact: DataFrame, out: str) -> str:
     """Write the fact table into ``out`` (partitioned by month) unless a whole copy is there already."""
-    if not _complete(spark, out):
+    if not is_complete(spark, out):
         sinks.write_observations(fact, out)
-        _mark_complete(spark, out)
+        mark_complete(spark, out)
     return out
 
 
@@ -209,8 +219,7 @@ def silver_month_rebuild(
     rows = require_keys(stored_staging(spark, root, as_of)).where(
         F.col("partition_date") == F.lit(first)
     )
-    rebuilt = repair_and_impute(rows, means)
-    sinks.write_observations(rebuilt, target)
+    sinks.write_month(repair_and_impute(rows, means), target, first)
     return sinks.read_observations(spark, target).where(F.col("partition_date") == F.lit(first))
 
 
@@ -220,41 +229,73 @@ def backfill_months(runs: DataFrame) -> list[str]:
     return sorted(r["m"] for r in months.collect())
 
 
+def _store_sums(spark: SparkSession, sums: DataFrame, folder: str, loads: int) -> None:
+    """Fix the sums and means of the fact table as it is after so many loads."""
+    sums.write.mode("overwrite").parquet(f"{folder}/sums/{loads}")
+    materialize_means(spark, means_of_sums(spark.read.parquet(f"{folder}/sums/{loads}")), f"{folder}/means/{loads}")
+    mark_complete(spark, f"{folder}/means/{loads}")
+
+
+def start_sums(spark: SparkSession, fact: DataFrame, folder: str) -> None:
+    """Sums of the fact table before the first load: the only time that all of it is read."""
+    if not is_complete(spark, f"{folder}/means/0"):
+        _store_sums(spark, station_sums(fact), folder, 0)
+
+
 def load_month(
     spark: SparkSession,
     month_raw: DataFrame,
     month: str,
     folder: str,
+    loads: int,
     as_of: dt.datetime | Column | None = None,
-) -> None:
-    """Load one landing month through bronze, staging and silver under ``folder``.
+    checked: bool = False,
+) -> DataFrame:
+    """Take one landing month through bronze and staging, and return its stored fact rows.
 
     Bronze is deduplicated within the month and replaces that month's
-    partitions; staging is written for the month; silver takes the month's
-    rows newer than its own watermark, imputed from its own means.
+    partitions; staging is written for the month; the fact rows are those
+    newer than the table was after the earlier ``loads``, imputed from its means
+    then. The sums after this load are stored too. A load that was stopped
+    later on takes the rows that are stored already.
 
-    The new fact rows are stored before they are merged. A load that was
-    stopped while merging takes the stored ones, since the table's watermark
-    and means have moved by then.
+    With ``checked``, the bronze checks are stored before staging reads bronze.
     """
     batch_path = f"{folder}/batches/load_month={month}"
-    if _complete(spark, batch_path):
-        batch = sinks.read_observations(spark, batch_path)
-        sinks.upsert_by_key(spark, batch, f"{folder}/silver", batch_is_fixed=True)
-        return
+    if is_complete(spark, batch_path):
+        return sinks.read_observations(spark, batch_path)
     month_raw = month_raw.withColumn(b.SOURCE_MONTH, F.lit(month))
     sinks.write_bronze(b.raw_to_bronze(month_raw, as_of), f"{folder}/bronze", month)
     bronze = sinks.read_bronze(spark, f"{folder}/bronze", [month]).select(*RAW_COLUMNS)
+    if checked:
+        bronze_checks(bronze).write.mode("overwrite").parquet(f"{folder}/checks/load_month={month}")
     staged_path = f"{folder}/staging/load_month={month}"
     sinks.write_observations(stage(bronze), staged_path)
-    staged = sinks.read_observations(spark, staged_path)
-    fact = sinks.read_observations(spark, f"{folder}/silver")
-    sinks.write_observations(
-        incremental_batch(spark, staged, fact, f"{folder}/means/load_month={month}"), batch_path
-    )
-    _mark_complete(spark, batch_path)
+    sums = spark.read.parquet(f"{folder}/sums/{loads}")
+    mark = layers.high_water_mark(sums, "last_time")
+    rows = require_keys(newer_than(sinks.read_observations(spark, staged_path), mark))
+    means = spark.read.parquet(f"{folder}/means/{loads}").drop("observations")
+    sinks.write_observations(repair_and_impute(rows, means), batch_path)
     batch = sinks.read_observations(spark, batch_path)
-    sinks.upsert_by_key(spark, batch, f"{folder}/silver", batch_is_fixed=True)
+    _store_sums(spark, merge_sums(sums, station_sums(batch)), folder, loads + 1)
+    mark_complete(spark, batch_path)
+    return batch
+
+
+def month_reader(spark: SparkSession, root: str, folder: str, raw_folder: str | None) -> Callable[[str], DataFrame]:
+    """A function that reads one landing month's raw rows from its own partitions.
+
+    Those are partitions of ``raw_folder`` (a routed raw folder) if given, else
+    of a copy of the raw rows by month, made on first use.
+    """
+    if raw_folder:
+        return lambda month: read_routed_month(spark, raw_folder, month)
+    by_month, raw = f"{folder}/raw", layers.routed_raw(spark, root)
+    if not is_complete(spark, by_month):
+        sinks.write_partitioned(raw, by_month, [b.SOURCE_MONTH])
+        mark_complete(spark, by_month)
+    stored = spark.read.schema(raw.schema).parquet(by_month)
+    return lambda month: stored.where(F.col(b.SOURCE_MONTH) == F.lit(month)).select(*RAW_COLUMNS)
 
 
 def monthly_backfill(
@@ -264,38 +305,72 @@ def monthly_backfill(
     folder: str | None = None,
     as_of: dt.datetime | Column | None = None,
     raw_folder: str | None = None,
+    checked: bool = False,
 ) -> DataFrame:
     """Backfill months in order through bronze, staging and silver; return the fact table.
 
     Months default to those covered by the backfill runs. The fact table
     starts as the stored one; each month is imputed from the table as the
     earlier months left it. Finished months are marked and skipped on a
-    rerun, so a stopped backfill resumes where it stopped.
-
-    Each month is read from its own partitions: those of ``raw_folder`` (a
-    routed raw folder) if given, else of a copy of the raw rows by month.
+    rerun, so a stopped backfill resumes where it stopped. ``raw_folder`` is
+    read as in ``month_reader``, and ``checked`` as in ``load_month``.
     """
     folder = folder or run_folder(spark, "backfill")
     if months is None:
         months = backfill_months(read_table(spark, root, "backfill_runs"))
-    copy_fact(spark, read_fact(spark, root), f"{folder}/silver")
-    by_month = f"{folder}/raw"
-    raw = layers.routed_raw(spark, root)
-    if not raw_folder and not _complete(spark, by_month):
-        sinks.write_partitioned(raw, by_month, [b.SOURCE_MONTH])
-        _mark_complete(spark, by_month)
+    silver = copy_fact(spark, read_fact(spark, root), f"{folder}/silver")
+    start_sums(spark, sinks.read_observations(spark, silver), folder)
+    read_month = month_reader(spark, root, folder, raw_folder)
+    done = sinks.subfolders(spark, f"{folder}/_done")
+    for month in months:
+        if f"month={month}" in done:
+            continue
+        batch = load_month(spark, read_month(month), month, folder, len(done), as_of, checked)
+        sinks.upsert_by_key(spark, batch, silver, batch_is_fixed=True)
+        spark.createDataFrame([(month,)], "month string").write.mode("overwrite").parquet(f"{folder}/_done/month={month}")
+        done.append(f"month={month}")
+    return sinks.read_observations(spark, silver).select(*OBSERVATION_COLUMNS)
+
+
+def versioned_backfill(
+    spark: SparkSession,
+    root: str,
+    months: Sequence[str] | None = None,
+    folder: str | None = None,
+    as_of: dt.datetime | Column | None = None,
+) -> DataFrame:
+    """Publish the fact table and its station means after every monthly load; return all versions' means.
+
+    Version 0 is the stored fact table. Each month adds a version: the folders
+    of the one before and the month's new rows, so nothing published is
+    written again. ``sources.versions`` reads any version in any session. A
+    month that is published already is left out, and a stopped backfill goes on
+    from the last version.
+    """
+    folder = folder or run_folder(spark, "versions")
+    if months is None:
+        months = backfill_months(read_table(spark, root, "backfill_runs"))
+    base = copy_fact(spark, read_fact(spark, root), f"{folder}/base")
+    start_sums(spark, sinks.read_observations(spark, base), folder)
+    versions.publish(spark, folder, 0, None, {"silver": [base], "station_means": [f"{folder}/means/0"]})
+    read_month = month_reader(spark, root, folder, None)
     for month in months:
-        marker = f"{folder}/_done/month={month}"
-        if _exists(spark, marker):
+        published = versions.published(spark, folder)
+        if month in [v.label for v in published]:
             continue
-        if raw_folder:
-            month_raw = read_routed_month(spark, raw_folder, month)
-        else:
-            stored = spark.read.schema(raw.schema).parquet(by_month)
-            month_raw = stored.where(F.col(b.SOURCE_MONTH) == F.lit(month)).select(*RAW_COLUMNS)
-        load_month(spark, month_raw, month, folder, as_of)
-        spark.createDataFrame([(month,)], "month string").write.mode("overwrite").parquet(marker)
-    return sinks.read_observations(spark, f"{folder}/silver").select(*OBSERVATION_COLUMNS)
+        last = published[-1]
+        load_month(spark, read_month(month), month, folder, last.number, as_of)
+        versions.publish(spark, folder, last.number + 1, month, {
+            "silver": [*last.tables["silver"], f"{folder}/batches/load_month={month}"],
+            "station_means": [f"{folder}/means/{last.number + 1}"],
+        })
+    means = [
+        versions.read_version(spark, folder, "station_means", v.number).select(
+            F.lit(v.number).cast("long").alias("version"), F.lit(v.label).cast("string").alias("loaded_month"),
+            "station", "observations", *STATION_MEANS_COLUMNS[1:])
+        for v in versions.published(spark, folder)
+    ]
+    return reduce(DataFrame.unionByName, means)
 
 
 def dim_date_after_backfill(

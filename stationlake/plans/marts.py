@@ -67,6 +67,27 @@ def silver_sample(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     return read_fact(spark, root).orderBy("observation_id").limit(n)
 
 
+def mart_tables(fact: DataFrame, calendar_start: dt.date = m.CALENDAR_START) -> dict[str, DataFrame]:
+    """The marts that are kept as tables, by name."""
+    return {
+        "station_means": m.station_means(fact),
+        "dim_station": m.dim_station(fact),
+        "dim_weather_code": m.dim_weather_code(fact),
+        "dim_sky_coverage": m.dim_sky_coverage(fact.sparkSession),
+        "dim_date": m.dim_date(fact, calendar_start),
+    }
+
+
+def mart_views(fact: DataFrame) -> dict[str, DataFrame]:
+    """The marts that are computed when read, by name."""
+    return {
+        "station_summary": m.station_summary(fact),
+        "weather_code_counts": m.weather_code_counts(fact),
+        "wind_direction_counts": m.wind_direction_counts(fact),
+        "sky_coverage_counts": m.sky_coverage_counts(fact),
+    }
+
+
 def build_marts(
     spark: SparkSession,
     fact: DataFrame,
@@ -82,19 +103,7 @@ def build_marts(
     Returns (table_name, row_count) for all nine, counted from what was
     written or from the views.
     """
-    tables = {
-        "station_means": m.station_means(fact),
-        "dim_station": m.dim_station(fact),
-        "dim_weather_code": m.dim_weather_code(fact),
-        "dim_sky_coverage": m.dim_sky_coverage(spark),
-        "dim_date": m.dim_date(fact, calendar_start),
-    }
-    views = {
-        "station_summary": m.station_summary(fact),
-        "weather_code_counts": m.weather_code_counts(fact),
-        "wind_direction_counts": m.wind_direction_counts(fact),
-        "sky_coverage_counts": m.sky_coverage_counts(fact),
-    }
+    tables, views = mart_tables(fact, calendar_start), mart_views(fact)
     counts = []
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{out}/{name}")

@@ -9,6 +9,7 @@ follows the data rather than the number of tasks.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 
@@ -100,6 +101,20 @@ def write_observations(df: DataFrame, path: str, mode: str = "overwrite") -> Non
     write_partitioned(df, path, ["partition_date"], sort_by=["station", "observation_time"], mode=mode)
 
 
+def write_month(df: DataFrame, path: str, first_day: dt.date) -> None:
+    """Replace one month of a table written by ``write_observations``, also by no rows at all."""
+    rows = df.drop("partition_date").hint("rebalance").sortWithinPartitions("station", "observation_time")
+    writer = rows.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    writer.parquet(f"{path}/partition_date={first_day}")
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder of any store; none if there is no such folder."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in store.listStatus(folder)) if store.exists(folder) else []
+
+
 def read_observations(spark: SparkSession, path: str) -> DataFrame:
     """Staging or silver rows written by ``write_observations``, contract order."""
     df = spark.read.schema(OBSERVATION_SCHEMA).parquet(path)
