@@ -8,15 +8,18 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.columns import routed_name_parts
-from stationlake.schema import LANDING_COLUMNS
+from stationlake.schema import LANDING_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from stationlake.session import run_folder
 from stationlake.sources import catalog as cat
 from stationlake.sources import payloads as pay
-from stationlake.sources.sinks import read_landing_csv, write_landing_csv
+from stationlake.sources.files import write_files
+from stationlake.sources.sinks import read_landing_csv, subfolders, write_landing_csv
 from stationlake.sources.tables import read_table
 
 
@@ -79,6 +82,12 @@ def extract_load_raw(spark: SparkSession, root: str, out: str | None = None) ->
     return landed.select("source_file", "line_no", *LANDING_COLUMNS)
 
 
+def _route(file_column: str) -> tuple[Column, Column]:
+    """Whether a landing file's name can be routed, and its path below the raw folder."""
+    matches, station, year, month = routed_name_parts(file_column)
+    return matches, F.concat_ws("/", year, month, station, F.col(file_column))
+
+
 def route_listing(listing: DataFrame) -> DataFrame:
     """(file_name, station, year, month, routed_path) of every routable file name."""
     matches, station, year, month = routed_name_parts("file_name")
@@ -87,45 +96,46 @@ def route_listing(listing: DataFrame) -> DataFrame:
         station.alias("station"),
         year.alias("year"),
         month.alias("month"),
-        F.concat_ws("/", year, month, station, F.col("file_name")).alias("routed_path"),
+        _route("file_name")[1].alias("routed_path"),
     )
 
 
-def write_routed(rows: DataFrame, path: str, file_column: str = "source_file") -> None:
-    """Raw rows filed under ``year=YYYY/month=MM/station=S/file=NAME`` folders.
+def write_routed(rows: DataFrame, path: str, listing: DataFrame | None = None) -> DataFrame:
+    """Raw rows filed as ``YYYY/MM/{station}/{file_name}``, one Parquet file for each landing file.
 
     Every column stays text. Rows of a name that does not route are left out.
+    Files of ``listing`` (``file_name``) without rows are written empty. Returns
+    ``path`` and ``rows`` of the files written.
     """
-    matches, station, year, month = routed_name_parts(file_column)
-    out = rows.where(matches).select(
-        *[c for c in rows.columns],
-        year.alias("year"),
-        month.alias("month"),
-        station.alias("station_dir"),
-        F.col(file_column).alias("file"),
-    )
-    parts = ["year", "month", "station_dir", "file"]
-    (
-        out.hint("rebalance", *parts)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(path)
-    )
+    matches, routed_path = _route("source_file")
+    routed = rows.where(matches).withColumn("routed_path", routed_path)
+    order = [c for c in ("line_no",) if c in rows.columns]
+    listed = None if listing is None else route_listing(listing).select("routed_path")
+    written = write_files(routed, path, "routed_path", listed, order)
+    # Storing the list makes the tasks write, once.
+    stored = run_folder(rows.sparkSession, "written-files")
+    written.write.parquet(stored)
+    return rows.sparkSession.read.schema(written.schema).parquet(stored)
+
+
+def read_routed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Rows of all files at any depth of a raw folder; ``line_no`` is a number, all else text."""
+    kinds = ", ".join(f"{c} {'bigint' if c == 'line_no' else 'string'}" for c in columns)
+    return spark.read.schema(kinds).option("recursiveFileLookup", True).parquet(path)
 
 
 def route_by_filename(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Routes of the raw landing files; the files' rows are filed under them."""
+    """Routes of the raw landing files, whose rows are filed at these paths below ``out``."""
     out = out or run_folder(spark, "raw")
-    routes = route_listing(read_table(spark, root, "raw_files"))
-    write_routed(read_table(spark, root, "raw_observations"), f"{out}/routed")
-    return routes
+    listing = read_table(spark, root, "raw_files")
+    write_routed(read_table(spark, root, "raw_observations"), out, listing)
+    return route_listing(listing)
 
 
 def landing_to_raw(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Landed CSV chunks converted to Parquet of the same name, filed by year, month, station.
 
-    One Parquet file set per landed file, all columns text. Returns the
+    One Parquet file per landed file, all columns text. Returns the
     converted rows with their ``routed_path``, read back from the raw folder.
     """
     out = out or run_folder(spark, "landing")
@@ -134,10 +144,9 @@ def landing_to_raw(spark: SparkSession, root: str, out: str | None = None) -> Da
         "source_file", F.regexp_replace("source_file", r"\.csv$", ".parquet")
     )
     write_routed(named, f"{out}/raw")
-    raw = spark.read.parquet(f"{out}/raw")
-    matches, station, year, month = routed_name_parts("source_file")
+    raw = read_routed(spark, f"{out}/raw", ["source_file", "line_no", *LANDING_COLUMNS])
     return raw.select(
-        F.concat_ws("/", year, month, station, F.col("source_file")).alias("routed_path"),
+        _route("source_file")[1].alias("routed_path"),
         "source_file",
         F.col("line_no").cast("bigint").alias("line_no"),
         *LANDING_COLUMNS,
@@ -220,20 +229,11 @@ PENDING_REQUESTS_SQL = (
 
 
 def read_routed_month(spark: SparkSession, path: str, month: str) -> DataFrame:
-    """One month (``YYYYMM``) of a raw folder written by ``write_routed``.
+    """One month (``YYYYMM``) of a raw folder written by ``write_routed``: the 31 raw fields as text.
 
-    The month is a partition filter, so only that month's folders are
-    listed and read; the 31 raw fields come back as text.
+    Only that month's folder is listed and read. A month without a folder has no rows.
     """
-    from pyspark.sql import types as T
-
-    from stationlake.schema import RAW_COLUMNS
-
-    schema = T.StructType(
-        [T.StructField("source_file", T.StringType())]
-        + [T.StructField(c, T.StringType()) for c in LANDING_COLUMNS]
-        + [T.StructField(c, T.StringType()) for c in ("year", "month", "station_dir", "file")]
-    )
-    rows = spark.read.schema(schema).parquet(path)
-    rows = rows.where((F.col("year") == F.lit(month[:4])) & (F.col("month") == F.lit(month[4:])))
-    return rows.select(*RAW_COLUMNS)
+    year, number = month[:4], month[4:]
+    if number not in subfolders(spark, f"{path}/{year}"):
+        return spark.createDataFrame([], RAW_SCHEMA)
+    return read_routed(spark, f"{path}/{year}/{number}", RAW_COLUMNS)

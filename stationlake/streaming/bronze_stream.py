@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from stationlake.functions.columns import surrogate_key
 from stationlake.operators import bronze as b
-from stationlake.schema import BRONZE_SCHEMA, LANDING_COLUMNS, RAW_COLUMNS
+from stationlake.schema import BRONZE_SCHEMA, DOUBLE_COLUMNS, LANDING_COLUMNS, RAW_COLUMNS, TIME_COLUMN
 from stationlake.session import run_folder
 from stationlake.sources.tables import stream_source
 
@@ -42,8 +42,11 @@ HOURLY_SCHEMA = "station string, hour_start timestamp, n_reports bigint, avg_tmp
 def bronze_from_stream(raw_stream: DataFrame, as_of: dt.datetime | Column | None = None) -> DataFrame:
     """Typed, deduplicated bronze rows from a stream of raw rows (with ``source_file``)."""
     typed = b.type_raw(b.routed_rows(raw_stream))
+    # Values enter as numbers that are equal when the values are: 0.0 also stands for -0.0, and a
+    # time's text could repeat where clocks are put back.
+    values = [F.col(c) + F.lit(0.0) if c in DOUBLE_COLUMNS else F.unix_micros(c) if c == TIME_COLUMN else F.col(c) for c in RAW_COLUMNS]
     # The state keeps a 128-bit hash of each distinct row, not its 31 values.
-    deduped = typed.withColumn("_row", surrogate_key(RAW_COLUMNS)).dropDuplicates(["_row"]).drop("_row")
+    deduped = typed.withColumn("_row", surrogate_key(values)).dropDuplicates(["_row"]).drop("_row")
     return b.null_future_times(deduped, as_of)
 
 

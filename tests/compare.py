@@ -36,7 +36,11 @@ def rows_of(pdf: pd.DataFrame, digits: int) -> list[tuple]:
     out = []
     for rec in pdf.astype(object).itertuples(index=False, name=None):
         out.append(tuple(_norm(v, digits) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    # Rows that agree up to the last digits must not change places because of those.
+    def key(row: tuple, digits: int) -> tuple:
+        return tuple((x is None, str(round(x, digits) if isinstance(x, float) else x)) for x in row)
+
+    return sorted(out, key=lambda r: (key(r, digits // 2), key(r, digits)))
 
 
 def assert_same_rows(spark_df, duck_pdf: pd.DataFrame, digits: int = 6, tolerance: float = 1e-6):

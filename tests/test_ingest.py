@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
+import pandas as pd
+from pyspark.sql import functions as F
+
+from stationlake.plans import ingest
 from stationlake.schema import LANDING_COLUMNS
 from stationlake.sources import payloads as pay
 from stationlake.sources.catalog import month_bounds, request_table, station_ids
 from stationlake.sources.fetch import fetch_payloads
 from stationlake.sources.sinks import read_landing_csv, write_landing_csv
+from tests.compare import assert_same_rows
 
 ANSWERS = ("request_id bigint, station string, month string, http_status int, "
            "fetched_at timestamp, body string, error string")
@@ -138,13 +144,32 @@ def test_listing_of_a_real_folder_feeds_the_audit(spark, scratch):
     assert [(f.name, f.type) for f in footer] == [("station", "string"), ("tmpf", "string")]
 
 
-def test_routed_folder_month_scan_prunes_partitions(spark, sf, scratch):
-    from stationlake.plans import ingest
+def test_a_month_of_the_routed_folder_reads_only_its_files(spark, sf, scratch):
+    ingest.write_routed(spark.read.parquet(f"{sf}/raw_observations.parquet"), scratch)
+    month = ingest.read_routed_month(spark, scratch, "202302")
+    assert all("/2023/02/" in file for file in month.inputFiles())
+    assert_same_rows(month, ingest.raw_month_scan(spark, sf, "202302").toPandas())
+    assert ingest.read_routed_month(spark, scratch, "209901").count() == 0
+
+
+def test_files_lie_at_their_routed_paths(spark, sf, scratch):
+    def files() -> set[str]:
+        return {str(f.relative_to(scratch)) for f in Path(scratch).rglob("*") if f.is_file() and not f.name.startswith(".")}
+
+    routes = {r.routed_path for r in ingest.route_by_filename(spark, sf, scratch).collect()}
+    rows = spark.read.parquet(f"{sf}/raw_observations.parquet")
+    matched = {r.routed_path for r in ingest.route_listing(rows.select(F.col("source_file").alias("file_name")).distinct()).collect()}
+    assert routes <= files() == routes | matched
+    ingest.route_by_filename(spark, sf, scratch)  # as a repeated task would
+    assert files() == routes | matched
+    assert pd.concat([pd.read_parquet(f"{scratch}/{f}") for f in files()]).shape[0] == rows.where(
+        "source_file RLIKE '(?i)^[a-z0-9]+_[0-9]{6}.*[.]parquet$'").count()
+
 
-    ingest.write_routed(spark.read.parquet(f"{sf}/raw_observations.parquet"), f"{scratch}/raw")
-    month = ingest.read_routed_month(spark, f"{scratch}/raw", "202302")
-    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(
-        month._jdf.queryExecution(), "formatted")
-    filters = plan.split("PartitionFilters: ")[1].split("\n")[0]
-    assert "year" in filters and "2023" in filters and "month" in filters and "02" in filters
-    assert month.count() == ingest.raw_month_scan(spark, sf, "202302").count()
+def test_landed_answers_become_parquet_of_the_same_name(spark, sf, scratch):
+    landed = {(r.source_file, r.line_no): r for r in ingest.extract_load_raw(spark, sf).collect()}
+    raw = ingest.landing_to_raw(spark, sf, scratch).collect()
+    assert len(raw) == len(landed) > 0
+    for r in raw:
+        source = landed[r.source_file.replace(".parquet", ".csv"), r.line_no]
+        assert all(r[c] == source[c] for c in LANDING_COLUMNS) and Path(f"{scratch}/raw/{r.routed_path}").exists()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from stationlake.plans import layers
+from stationlake.schema import LANDING_COLUMNS
 from stationlake.streaming import bronze_stream, landing_stream
 from tests.compare import assert_same_rows
 
@@ -53,3 +54,13 @@ def test_landing_stream_keeps_newest_answer(spark, scratch):
     assert [(r.source_file, r.line_no, r.valid) for r in landed] == [("A_202301_chunk0.csv", 1, "new")]
     rejects = spark.read.parquet(f"{scratch}/out/_rejects").select("request_id", "reason").collect()
     assert [tuple(r) for r in rejects] == [(3, "http_error")]
+
+def test_signed_zeros_are_one_value_in_both_ways(spark, scratch):
+    # Made-up reports that differ only in how zero is written.
+    reports = [["X", "2023-01-01 00:00", *["M"] * (len(LANDING_COLUMNS) - 2)] for _ in range(2)]
+    for report, zero in zip(reports, ("0.00", "-0.00")):
+        report[LANDING_COLUMNS.index("tmpf")] = zero
+    columns = "source_file string, " + ", ".join(f"{c} string" for c in LANDING_COLUMNS)
+    spark.createDataFrame([("X_202301_chunk0.parquet", *r) for r in reports], columns).write.parquet(f"{scratch}/raw_observations.parquet")
+    assert layers.bronze_rows(spark, scratch, AS_OF).count() == 1
+    assert bronze_stream.stream_raw_to_bronze(spark, scratch, f"{scratch}/out", AS_OF).count() == 1
