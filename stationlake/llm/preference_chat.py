@@ -9,7 +9,8 @@ Turns are ordered by number, then role and text; a null role reads as
 ``user`` and a null text as empty. Repeated turns stay. A conversation that
 only one side has is paired with no turns. Pairs that agree in every turn have
 empty completions. Marker text inside a turn is broken up, so that it can't
-end the turn. Extra columns are ignored.
+end the turn. Turns without a pair id form one pair. Extra columns are ignored,
+and empty tables give no pairs.
 """
 
 from __future__ import annotations
@@ -59,9 +60,10 @@ def preference_pairs(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     Per pair: ``shared_turns``, ``prompt``, the two completions, and their
     segments, whose texts joined give the completion.
     """
+    one, other = _conversations(chosen, "chosen"), _conversations(rejected, "rejected").withColumnRenamed("pair_id", "other_id")
     pairs = (
-        _conversations(chosen, "chosen")
-        .join(_conversations(rejected, "rejected"), "pair_id", "full")
+        one.join(other, F.col("pair_id").eqNullSafe(F.col("other_id")), "full")
+        .withColumn("pair_id", F.coalesce("pair_id", "other_id"))
         .withColumns({side: F.coalesce(side, F.array().cast("array<struct<role:string,text:string>>")) for side in ("chosen", "rejected")})
     )
     # arrays_zip pads the shorter side with nulls, which differ from any turn.

@@ -23,7 +23,7 @@ documents of their own; extra columns are ignored. An empty table gives no rows.
 from __future__ import annotations
 
 import hashlib
-import re
+import os
 from array import array
 from collections.abc import Iterator
 from functools import cache
@@ -31,11 +31,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.llm.storing import stored
-from stationlake.llm.tokenizing import BYTE_CHARACTERS, read_tokenizer, tokenizer_file
+from stationlake.llm.tokenizing import BYTE_CHARACTERS, PART, UNCOMMON, cut_parts, cut_words, encode_parts, read_tokenizer, tokenizer_file
 from stationlake.sources.tables import read_table
 
 BLOCK_DOCUMENTS = 1 << 16
@@ -45,18 +46,6 @@ REMEMBERED = 250_000  # parts of texts that a worker knows when it starts a bloc
 
 Batches = Iterator[pa.RecordBatch]
 
-# Characters up to U+024F, by what the byte-level tokenizer takes together.
-_COMMON = [*map(chr, range(0x250))]
-_LETTERS = "".join(c for c in _COMMON if c.isalpha())
-_NUMBERS = "".join(c for c in _COMMON if c.isnumeric())
-_SIGNS = "".join(re.escape(c) for c in _COMMON if not (c.isalpha() or c.isnumeric() or c.isspace()))
-PART = re.compile(
-    rf"'(?:[sdmt]|ll|ve|re)[{_LETTERS}]*| ?[{_LETTERS}]+| ?[{_NUMBERS}]+| ?[{_SIGNS}]+|[^\S ](?=\S)|\s+\S*"
-)
-# Pieces may join these to the characters around them, or the two sides may class them differently.
-UNCOMMON = re.compile("[\r\x1c-\x1f²³¹ɐ-\U0010ffff]")
-WORD_START = re.compile(r"(?<=\S)(?= \S)")
-
 PAIR_FIELDS = pa.schema([
     ("a", pa.int32()), ("b", pa.int32()), ("plane", pa.int32()), ("members", pa.int64()), ("bitmap", pa.binary()),
 ])
@@ -81,6 +70,7 @@ class Aligner:
     """Encodes texts with both tokenizers, part by part, and links their tokens."""
 
     def __init__(self, definition: str, model: bytes) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores are busy with other tasks
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
@@ -113,19 +103,13 @@ class Aligner:
 
     def parts(self, text: str) -> list[str]:
         """Cut a text where no token of either side can reach across."""
-        if self.parts_stand_alone and not UNCOMMON.search(text):
-            return PART.findall(text)
-        return [
-            part for word in WORD_START.split(text)
-            for part in ([word] if not self.parts_stand_alone or UNCOMMON.search(word) else PART.findall(word))
-        ]
+        return cut_parts(text) if self.parts_stand_alone else cut_words(text)
 
     def learn(self, parts: list[str]) -> None:
-        encoded = self.a.encode_batch_fast(parts, add_special_tokens=False)
         others = self.b.encode([f"\n{part}" for part in parts], num_threads=1)
-        for part, one, other in zip(parts, encoded, others):
+        for part, one, other in zip(parts, encode_parts(self.a, parts), others):
             self.known[part] = len(self.groups)
-            self._align(part.encode(), one.ids, other[len(self.before):])
+            self._align(part.encode(), one, other[len(self.before):])
 
     def _align(self, text: bytes, a: list[int], b: list[int]) -> None:
         a_ends, b_ends = ([len(table[i]) for i in ids] for table, ids in ((self.a_bytes, a), (self.b_bytes, b)))
@@ -294,15 +278,20 @@ def pair_counts(bitmaps: DataFrame) -> DataFrame:
         "a", "b", "documents", "links", (F.col("links") == F.col("most")).alias("best"))
 
 
-def _score(documents: pa.Table, bitmaps: pa.Table) -> pa.Table:
+def _score(block: pa.Table, counts: pa.Table) -> pa.Table:
     """Numbers of one block's documents with the links that their postings return."""
+    documents = block.filter(pc.is_valid(block["row"])).select(DOCUMENT_FIELDS.names)
+    bitmaps = block.filter(pc.is_valid(block["bitmap"]))
     scores = np.zeros((documents.num_rows, 2), np.int64)
     if bitmaps.num_rows:
-        links, best, plane = (bitmaps[name].to_numpy().astype(np.int64) for name in ("links", "best", "plane"))
-        times = np.left_shift(1, np.maximum(plane - 1, 0))
-        add_postings(scores, bitmaps["bitmap"].to_pylist(), np.stack([best * times, links * times], axis=1))
+        pairs, known = ((t["a"].to_numpy().astype(np.int64) << 32) + t["b"].to_numpy() for t in (bitmaps, counts))
+        order = np.argsort(known)
+        at = order[np.searchsorted(known[order], pairs)]
+        times = np.left_shift(1, np.maximum(bitmaps["plane"].to_numpy().astype(np.int64) - 1, 0))
+        weights = np.stack([counts["best"].to_numpy()[at] * times, counts["links"].to_numpy()[at] * times], axis=1)
+        add_postings(scores, bitmaps["bitmap"].to_pylist(), weights)
     own = scores[documents["row"].to_numpy()]
-    return documents.drop_columns(["block", "row"]).append_column("n_best", pa.array(own[:, 0])).append_column(
+    return documents.drop_columns(["row"]).append_column("n_best", pa.array(own[:, 0])).append_column(
         "count_sum", pa.array(own[:, 1]))
 
 
@@ -315,11 +304,12 @@ def aligned_documents(documents: DataFrame, tokenizer_path: str | None = None, m
     encoded = stored(encode_pairs(
         documents, tokenizer_path or tokenizer_file(), model_path or tokenizer_file("piece_bpe_32k.model")), "token-pairs")
     bitmaps = encoded.where("a IS NOT NULL").select("block", *PAIR_FIELDS.names)
-    usual = bitmaps.join(pair_counts(bitmaps), ["a", "b"]).select(
-        F.col("block").alias("of"), "plane", "links", "best", "bitmap")
+    # Only the names of pairs travel to their counts, and the counts back to the blocks.
+    held = bitmaps.where("plane = 0").select(F.col("block").alias("of"), "a", "b")
+    counts = held.join(pair_counts(bitmaps), ["a", "b"]).select(
+        "of", F.col("a").alias("a"), F.col("b").alias("b"), "links", "best")
     return (
-        encoded.where("row IS NOT NULL").select("block", *DOCUMENT_FIELDS.names).groupBy("block")
-        .cogroup(usual.groupBy("of"))
+        encoded.groupBy("block").cogroup(counts.groupBy("of"))
         .applyInArrow(_score, "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
                               "n_best long, count_sum long")
     )

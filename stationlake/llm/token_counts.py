@@ -114,36 +114,40 @@ class CountedText:
             node //= 2
 
 
-def count_edited(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def count_edited(
+    documents: DataFrame, tokenizer_path: str | None = None, counted_before: bool = False, with_segments: bool = True
+) -> DataFrame:
     """Token counts of documents before and after their ``edits``, an array of (``start``, ``end``, ``text``).
 
     ``n_encoded`` is the number of characters that the edits had encoded again.
-    ``segments`` holds the edited text in counted pieces. ``documents`` have
-    either a ``text`` or the ``segments`` that an earlier call returned.
+    ``segments`` holds the edited text in counted pieces, if ``with_segments``.
+    With ``counted_before``, documents are read from the ``segments`` that an
+    earlier call returned, else from their ``text``. Other columns are ignored, and
+    an empty table gives no rows.
     """
     definition = read_tokenizer(tokenizer_path or tokenizer_file())
-    known = "segments" in documents.columns
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 some, rows = batch.slice(at, TEXTS_AT_ONCE), []
                 for content, edits in zip(some.column("content"), some.column("edits")):
-                    text, segments = ("", content.as_py()) if known else (content.as_py() or "", None)
+                    text, segments = ("", content.as_py()) if counted_before else (content.as_py() or "", None)
                     counted = CountedText(text, word_encoder(definition), segments)
                     before, first = counted.tokens, counted.encoded
                     for e in edits.as_py() or ():
                         if e and e["start"] is not None:
                             counted.edit(e["start"], e["start"] if e["end"] is None else e["end"], e["text"] or "")
-                    segments = counted.counted()
-                    rows.append((before, counted.tokens, counted.encoded - first, segments))
+                    rows.append((before, counted.tokens, counted.encoded - first, counted.counted() if with_segments else None))
                 before, after, encoded, segments = zip(*rows)
-                yield pa.record_batch({
+                columns = {
                     "doc_id": some.column("doc_id"), "n_before": pa.array(before, pa.int64()),
                     "n_tokens": pa.array(after, pa.int64()), "n_encoded": pa.array(encoded, pa.int64()),
-                    "segments": pa.array(segments, SEGMENTS),
-                })
-
-    content = F.col("segments" if known else "text").alias("content")
-    return documents.select(F.col("doc_id").cast("long"), content, "edits").mapInArrow(
-        count, "doc_id long, n_before long, n_tokens long, n_encoded long, segments array<struct<text:string,n_chars:long,n_tokens:long>>")
+                }
+                yield pa.record_batch(columns | ({"segments": pa.array(segments, SEGMENTS)} if with_segments else {}))
+
+    content = F.col("segments" if counted_before else "text").alias("content")
+    kinds = "doc_id long, n_before long, n_tokens long, n_encoded long"
+    if with_segments:
+        kinds += ", segments array<struct<text:string,n_chars:long,n_tokens:long>>"
+    return documents.select(F.col("doc_id").cast("long"), content, "edits").mapInArrow(count, kinds)

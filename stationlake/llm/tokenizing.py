@@ -3,18 +3,31 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import cache
-from itertools import islice
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
-import regex
 
-REMEMBERED = 150_000  # words per worker
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
 
-# How byte-level tokenizers split a text before they look up pieces.
-SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+REMEMBERED = 200_000  # parts of texts that a worker has met lately; it keeps as many older ones
+
+# Characters up to U+024F, by what byte-level tokenizers take together before they look up pieces.
+_COMMON = [*map(chr, range(0x250))]
+_LETTERS = "".join(c for c in _COMMON if c.isalpha())
+_NUMBERS = "".join(c for c in _COMMON if c.isnumeric())
+_SIGNS = "".join(re.escape(c) for c in _COMMON if not (c.isalpha() or c.isnumeric() or c.isspace()))
+PART = re.compile(
+    rf"'(?:[sdmt]|ll|ve|re)[{_LETTERS}]*| ?[{_LETTERS}]+| ?[{_NUMBERS}]+| ?[{_SIGNS}]+|[^\S ](?=\S)|\s+\S*"
+)
+ONE_PIECE = re.compile(rf" ?(?:[{_LETTERS}]+|[{_NUMBERS}]+|[{_SIGNS}]+)")
+# Tokenizers may class these in another way, or join them to the characters around them.
+UNCOMMON = re.compile("[\r\x1c-\x1f²³¹ɐ-\U0010ffff]")
+WORD_START = re.compile(r"(?<=\S)(?= \S)")
 
 # They write bytes as visible characters: printable Latin-1 as it is, the rest from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -39,13 +52,44 @@ def word_encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
+def cut_words(text: str) -> list[str]:
+    """Cut a text before each single space between visible characters, where a new piece always begins."""
+    return WORD_START.split(text)
+
+
+def cut_parts(text: str) -> list[str]:
+    """Cut a text into parts that can be encoded one by one: words, numbers and signs, each with a space before it.
+
+    White space that runs on stays with what follows, and words with uncommon characters stay whole.
+    """
+    if not UNCOMMON.search(text):
+        return PART.findall(text)
+    return [part for word in cut_words(text) for part in ([word] if UNCOMMON.search(word) else PART.findall(word))]
+
+
+def encode_parts(tokenizer: Tokenizer, parts: list[str]) -> list[list[int]]:
+    """The ids of parts of a text.
+
+    Most parts are one piece to the tokenizer. Those go straight to its model,
+    past the work on offsets, which takes much longer than the look-up itself.
+    """
+    model, out, others = tokenizer.model, [], []
+    for part in parts:
+        if ONE_PIECE.fullmatch(part) and not UNCOMMON.search(part):
+            out.append([token.id for token in model.tokenize(part.encode().decode("latin-1").translate(BYTE_CHARACTERS))])
+        else:
+            others.append((len(out), part))
+            out.append([])
+    for (at, _), encoded in zip(others, tokenizer.encode_batch_fast([part for _, part in others], add_special_tokens=False)):
+        out[at] = encoded.ids
+    return out
+
+
 class WordEncoder:
-    """Encodes whole texts exactly as the tokenizer does, word by word.
+    """Encodes whole texts exactly as the tokenizer does, part by part.
 
-    The tokenizer first splits a text by a pattern in which a single space
-    belongs to what follows it, so the ids of a space and the characters up to
-    the next one depend on nothing else, as long as white space doesn't
-    continue over that border. Where it does, the words are encoded together.
+    The ids of parts met lately are remembered. When there are many, those that
+    were not met again since the last time are dropped.
 
     Added tokens such as ``<|endoftext|>`` have ids of their own and may take in
     white space around them, so a text that holds one is left to the tokenizer.
@@ -58,74 +102,33 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.code = "H" if self.dtype.itemsize == 2 else "I"
-        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
-        self.parts: dict[str, list[int]] = {}  # words end in changing marks, so their parts repeat more often
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian integers of type ``dtype``."""
-        return b"".join(self.words(text))
-
-    def words(self, text: str | None) -> list[bytes]:
-        """The ids of ``text``, word by word, or in one piece if it holds an added token."""
         if not text:
-            return []
+            return b""
         if any(token in text for token in self.added):
-            return self._ids([text])
-        first, *rest = text.split(" ")
+            return self._bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        parts = cut_parts(text)
         try:
-            if _runs_on(first):
-                raise KeyError(first)
-            return [self._word_ids(first) if first else b"", *[self.known[word] for word in rest]]
+            return b"".join([self.known[part] for part in parts])
         except KeyError:
-            first, *rest = _whole_words([first, *rest])
-        # White space at the very end belongs to no other word; its ids hold only there.
-        last = [f" {rest.pop()}"] if rest and _runs_on(rest[-1]) else []
-        self._learn(rest)
-        return [self._word_ids(first) if first else b"", *[self.known[word] for word in rest], *map(self._word_ids, last)]
-
-    def _learn(self, words: list[str]) -> None:
-        # Frequent words come up early, so those learned first are kept.
+            self._learn(set(parts))
+        return b"".join([self.known[part] for part in parts])
+
+    def _learn(self, parts: set[str]) -> None:
         if len(self.known) > REMEMBERED:
-            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
-        if len(self.parts) > REMEMBERED:
-            self.parts = dict(islice(self.parts.items(), REMEMBERED // 2))
-        for word in words:
-            if word not in self.known:
-                self.known[word] = self._word_ids(f" {word}")
-
-    def _word_ids(self, word: str) -> bytes:
-        """The ids of one word. Latin ones take a shorter way, past the tokenizer's character offsets."""
-        if word.isascii() and word[0] == " " and word[1:].isalpha():
-            return array(self.code, [token.id for token in self.model.tokenize(f"\u0120{word[1:]}")]).tobytes()
-        if max(word) > "\u024f":
-            return self._ids([word])[0]
-        found = SPLIT.findall(word)
-        for part in found:
-            if part not in self.parts:
-                visible = part.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-                self.parts[part] = [token.id for token in self.model.tokenize(visible)]
-        return array(self.code, [i for part in found for i in self.parts[part]]).tobytes()
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
-
-
-def _runs_on(word: str) -> bool:
-    """Whether white space may go on after ``word``."""
-    return not word or word[-1].isspace()
-
-
-def _whole_words(words: list[str]) -> list[str]:
-    """Join words where white space runs over the space between them."""
-    out: list[str] = []
-    open_end = False
-    for word in words:
-        if open_end:
-            out[-1] = f"{out[-1]} {word}"
-        else:
-            out.append(word)
-        open_end = _runs_on(out[-1])
-    return out
+            self.older, self.known = self.known, {}
+        new = []
+        for part in parts:
+            if part not in self.known:
+                if part in self.older:
+                    self.known[part] = self.older[part]
+                else:
+                    new.append(part)
+        self.known.update(zip(new, [self._bytes(ids) for ids in encode_parts(self.tokenizer, new)]))
+
+    def _bytes(self, ids: list[int]) -> bytes:
+        return array(self.dtype.char, ids).tobytes()

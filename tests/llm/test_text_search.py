@@ -219,6 +219,10 @@ def test_edited_counts(spark, monkeypatch):
         [(1, None, None), (2, "a b", [(0, 1, "x y")]), (3, "a", [(None, None, None)])],
         "doc_id long, text string, edits array<struct<start:int,end:int,text:string>>")
     assert [(r.n_before, r.n_tokens) for r in token_counts.count_edited(edits).orderBy("doc_id").collect()] == [(0, 0), (2, 3), (1, 1)]
+    # A column of that name is not read unless asked for.
+    clashing = token_counts.count_edited(edits.selectExpr("*", "'x' AS segments"), with_segments=False)
+    assert clashing.columns == ["doc_id", "n_before", "n_tokens", "n_encoded"] and clashing.agg({"n_tokens": "sum"}).first()[0] == 4
+    assert token_counts.count_edited(edits.limit(0)).count() == 0
 
 
 def test_later_edits_start_from_counted_segments(spark):
@@ -226,7 +230,7 @@ def test_later_edits_start_from_counted_segments(spark):
     text, new = sentence(rng, 3_000), sentence(rng, 1_000)
     first = token_counts.count_edited(spark.createDataFrame([(1, text, [(50, 60, new)]), (2, None, [])], f"doc_id long, text string, edits {edit}"))
     later = spark.createDataFrame([(1, [(5_000, 5_003, "x y")]), (2, [(0, 0, "a b")])], f"doc_id long, edits {edit}")
-    got = {r.doc_id: r for r in token_counts.count_edited(first.select("doc_id", "segments").join(later, "doc_id")).collect()}
+    got = {r.doc_id: r for r in token_counts.count_edited(first.select("doc_id", "segments").join(later, "doc_id"), counted_before=True).collect()}
     text = text[:50] + new + text[60:]
     text = text[:5_000] + "x y" + text[5_003:]
     assert "".join(s.text for s in got[1].segments) == text
