@@ -14,7 +14,7 @@ import numpy as np
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
-REMEMBERED = 200_000  # parts of texts that a worker has met lately; it keeps as many older ones
+REMEMBERED = 120_000  # parts of texts that a worker has met lately; it keeps as many older ones
 
 # Characters up to U+024F, by what byte-level tokenizers take together before they look up pieces.
 _COMMON = [*map(chr, range(0x250))]
