@@ -8,9 +8,10 @@ and the first bytes select test strings, which are then compared directly.
 All stretches of a batch of documents advance together, as arrays.
 
 Null texts have no words and no hits. Repeated rows are judged one by one;
-repeated items count once. A null item id reads as an empty string. Items are
-searched in groups of at most ``GROUP_BYTES``, one pass over the documents per
-group, so that what is broadcast never grows with the benchmark.
+repeated items count once. A null item id reads as an empty string. Test
+strings are kept as places in the items' text. Items are searched in groups
+whose tables take about ``GROUP_BYTES``, one pass over the documents per group,
+so that what is broadcast never grows with the benchmark; an item stays whole.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,8 @@ from stationlake.llm.storing import stored
 from stationlake.sources.tables import read_table
 
 WINDOW = 13
-GROUP_BYTES = 32_000_000
+GROUP_BYTES = 128_000_000
+STRING_BYTES = 32  # what the tables hold for each test string, besides the text
 STRETCH = 2_048
 PAIRS_AT_ONCE = 1 << 20
 
@@ -49,39 +52,43 @@ def _as_words(buffer: np.ndarray) -> np.ndarray:
 
 @dataclass
 class JumpTable:
-    """Search tables for test strings of at least ``least`` bytes."""
+    """Search tables for test strings of at least ``least`` bytes, which lie in ``data``."""
 
     least: int
     block: int
+    bits: int  # of a block hash
     jumps: np.ndarray  # by block hash
-    patterns: list[bytes]  # ordered by the hash of the block that ends their first ``least`` bytes
+    data: np.ndarray
+    starts: np.ndarray  # of each test string, ordered by the hash of the block that ends its first ``least`` bytes
+    lengths: np.ndarray
     hashes: np.ndarray
-    heads: np.ndarray  # first bytes of each pattern
-    numbers: np.ndarray  # of each pattern among all test strings
+    numbers: np.ndarray  # of each among all test strings
 
     @classmethod
-    def build(cls, patterns: list[tuple[bytes, int]], least: int) -> JumpTable:
+    def build(cls, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, numbers: np.ndarray, least: int) -> JumpTable:
         block = min(8, max(2, least // 3))
-        heads = np.frombuffer(b"".join(p[:least] for p, _ in patterns) + bytes(8), np.uint8)
-        values, starts = _as_words(heads), np.arange(len(patterns)) * least
-        jumps = np.full(1 << 20, least - block + 1, np.uint8)
-        for end in range(block, least + 1):
-            np.minimum.at(jumps, cls.hashed(values[starts + end - block], block), np.uint8(least - end))
-        last = cls.hashed(values[starts + least - block], block)
-        order = np.argsort(last, kind="stable")
-        return cls(
-            least, block, jumps, [patterns[i][0] for i in order], last[order],
-            cls.masked(values[starts[order]], min(8, least)), np.array([patterns[i][1] for i in order]),
-        )
+        bits = min(24, max(20, len(starts).bit_length() + 2))
+        jumps = np.full(1 << bits, least - block + 1, np.uint8)
+        table = cls(least, block, bits, jumps, data, starts, lengths, np.empty(len(starts), np.int32), numbers)
+        values = _as_words(data)
+        for at in range(0, len(starts), PAIRS_AT_ONCE):
+            some = starts[at:at + PAIRS_AT_ONCE]
+            for end in range(block, least + 1):
+                hashes = table.hashed(values[some + (end - block)])
+                np.minimum.at(jumps, hashes, np.uint8(least - end))
+            table.hashes[at:at + PAIRS_AT_ONCE] = hashes
+        order = np.argsort(table.hashes, kind="stable")
+        for name in ("starts", "lengths", "hashes", "numbers"):
+            setattr(table, name, getattr(table, name)[order])
+        return table
 
     @staticmethod
     def masked(values: np.ndarray, n: int) -> np.ndarray:
         return values & np.uint64((1 << 8 * n) - 1)
 
-    @classmethod
-    def hashed(cls, values: np.ndarray, block: int) -> np.ndarray:
-        mixed = cls.masked(values, block) * np.uint64(0x9E3779B97F4A7C15)
-        return (mixed >> np.uint64(44)).astype(np.int64)
+    def hashed(self, values: np.ndarray) -> np.ndarray:
+        mixed = self.masked(values, self.block) * np.uint64(0x9E3779B97F4A7C15)
+        return (mixed >> np.uint64(64 - self.bits)).astype(np.int32)
 
     def find(self, text: bytes) -> Iterator[tuple[int, int, int]]:
         """Every occurrence in ``text`` as start, end and number of the test string."""
@@ -91,24 +98,26 @@ class JumpTable:
         stop = np.minimum(at + STRETCH, len(text) + 1)
         stuck = []
         while len(at):
-            jump = self.jumps[self.hashed(values[at - self.block], self.block)]
+            jump = self.jumps[self.hashed(values[at - self.block])]
             stuck.append(at[jump == 0])
             at = at + np.maximum(jump, 1)
             going = at < stop
             at, stop = at[going], stop[going]
         ends = np.concatenate(stuck) if stuck else np.empty(0, np.int64)
-        hashes = self.hashed(values[ends - self.block], self.block)
+        hashes = self.hashed(values[ends - self.block])
         low, high = np.searchsorted(self.hashes, hashes), np.searchsorted(self.hashes, hashes, "right")
-        heads = self.masked(values[ends - self.least], min(8, self.least))
+        head, known = min(8, self.least), _as_words(self.data)
+        heads = self.masked(values[ends - self.least], head)
         for some in np.array_split(np.arange(len(ends)), int((high - low).sum()) // PAIRS_AT_ONCE + 1):
             n = high[some] - low[some]
             owner = np.repeat(some, n)
             pattern = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + low[owner]
-            alike = self.heads[pattern] == heads[owner]
-            for end, p in zip(ends[owner[alike]].tolist(), pattern[alike].tolist()):
-                start, wanted = end - self.least, self.patterns[p]
-                if text.startswith(wanted, start):
-                    yield start, start + len(wanted), int(self.numbers[p])
+            alike = self.masked(known[self.starts[pattern]], head) == heads[owner]
+            pattern, start = pattern[alike], ends[owner[alike]] - self.least
+            for own, at, n, number in zip(*(x.tolist() for x in (
+                    start, self.starts[pattern], self.lengths[pattern], self.numbers[pattern]))):
+                if text.startswith(self.data[at:at + n].tobytes(), own):
+                    yield own, own + n, number
 
 
 @dataclass
@@ -116,21 +125,45 @@ class SearchStrings:
     """All test strings of a group of items, with the items of each."""
 
     tables: list[JumpTable]
-    items: list[frozenset[str]]
+    names: list[str]
+    owners: np.ndarray  # positions in ``names``, those of one test string together
+    bounds: np.ndarray  # where the owners of each test string begin
 
     @classmethod
     def build(cls, items: list[tuple[str, str | None]], window: int = WINDOW) -> SearchStrings:
-        owners: dict[bytes, set[str]] = {}
-        for item, text in items:
-            found = word_list(text)
-            for at in range(max(1, len(found) - window + 1) if found else 0):
-                owners.setdefault(b" %b " % b" ".join(found[at:at + window]), set()).add(item)
+        parts, starts, lengths, owners, filled = [], [], [], [], 0
+        for number, (_, text) in enumerate(items):
+            if found := word_list(text):
+                parts.append(b" %b " % b" ".join(found))
+                spaces = np.flatnonzero(np.frombuffer(parts[-1], np.uint8) == 32)
+                n = min(window, len(found))
+                starts.append(spaces[:-n] + filled)
+                lengths.append((spaces[n:] - spaces[:-n] + 1).astype(np.int32))
+                owners.append(np.full(len(found) - n + 1, number, np.int32))
+                filled += len(parts[-1])
+        if not parts:
+            return cls([], [], np.empty(0, np.int32), np.zeros(1, np.int64))
+        text = b"".join(parts)
+        starts, lengths, owners = map(np.concatenate, (starts, lengths, owners))
+        digests = np.empty((len(starts), 2), np.uint64)
+        for at in range(0, len(starts), PAIRS_AT_ONCE):
+            some = slice(at, at + PAIRS_AT_ONCE)
+            strings = (text[a:a + n] for a, n in zip(starts[some].tolist(), lengths[some].tolist()))
+            digests[some] = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, strings)), np.uint64).reshape(-1, 2)
+        order = np.lexsort((owners, digests[:, 0], digests[:, 1]))
+        new = np.r_[True, np.any(digests[order[1:]] != digests[order[:-1]], axis=1)]
+        # A string that occurs again in its item has that owner once.
+        once = new | np.r_[True, owners[order[1:]] != owners[order[:-1]]]
+        bounds = np.r_[np.flatnonzero(new[once]), once.sum()]
+        starts, lengths, owners = starts[order[new]], lengths[order[new]], owners[order[once]]
         # Short strings allow only short jumps, so each range of lengths has a table of its own.
-        by_length: dict[int, list[tuple[bytes, int]]] = {}
-        for number, pattern in enumerate(owners):
-            least = next(n for n in (48, 32, 16, 8, 3) if len(pattern) >= n)
-            by_length.setdefault(least, []).append((pattern, number))
-        return cls([JumpTable.build(p, least) for least, p in by_length.items()], [frozenset(x) for x in owners.values()])
+        data, leasts = np.frombuffer(text + bytes(8), np.uint8), np.array([3, 8, 16, 32, 48])
+        ranges = np.searchsorted(leasts, lengths, "right") - 1
+        tables = []
+        for i in np.unique(ranges).tolist():
+            own = np.flatnonzero(ranges == i)
+            tables.append(JumpTable.build(data, starts[own], lengths[own], own.astype(np.int32), int(leasts[i])))
+        return cls(tables, [name for name, _ in items], owners, bounds)
 
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, list[tuple[int, int]], set[str]]]:
         """Per text: its number of words, the ranges of words hit, and the items found."""
@@ -149,7 +182,7 @@ class SearchStrings:
                 # A test string begins with the space before its first word and ends with the one after its last.
                 a, b, numbers = map(np.array, zip(*hits[i]))
                 ranges = list(zip(np.searchsorted(spaces, a).tolist(), np.searchsorted(spaces, b - 1).tolist()))
-                items = set().union(*(self.items[n] for n in set(numbers.tolist())))
+                items = {self.names[o] for n in set(numbers.tolist()) for o in self.owners[self.bounds[n]:self.bounds[n + 1]]}
             yield len(own), ranges, items
 
 
@@ -171,7 +204,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     """``documents`` as the struct ``row``, with ``found``: the number of words, the ranges hit and the items."""
     spark = documents.sparkSession
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("id"), F.col("text").alias("text")).where("text IS NOT NULL")
-    size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+    size = items.agg(F.coalesce(F.sum(F.octet_length("text") + STRING_BYTES * words), F.lit(0))).first()[0]
     groups = size // GROUP_BYTES + 1
     state = documents.select(F.struct(*documents.columns).alias("row"), F.lit(None).cast(FOUND).alias("found"))
     for group in range(groups):

@@ -1,13 +1,19 @@
 """Near-duplicate documents by SimHash fingerprints, searched with vantage-point trees.
 
 A fingerprint sums up a text's word shingles in 64 bits; texts that share most
-shingles differ in few bits. Distinct fingerprints are dealt to shards by a
-tree of vantage points: each node splits by Hamming distance from one
-fingerprint. By the triangle inequality two fingerprints within ``reach`` bits
-can only part at a node if both lie near its boundary, so those near the
-boundary also go to the far side and every close pair meets in some shard.
-Inside a shard further vantage points rule out most comparisons by the same
-bound; the rest are compared exactly.
+shingles differ in few bits. Distinct fingerprints are dealt to shards by trees
+of vantage points: each node splits by Hamming distance from one fingerprint.
+
+Cut into ``reach`` + 1 blocks of bits, two fingerprints within ``reach`` bits
+agree in some block. Each block has a tree for the pairs that agree in it. Its
+upper nodes measure the distance within the block, where such pairs never part.
+Where all fingerprints are alike in the block, nodes measure all bits: by the
+triangle inequality a close pair can only part if both lie near the boundary,
+so those near it also go to the far side. Every close pair meets in some shard.
+
+Shards that are too large for a task get trees of their own, until all fit or
+can't be split at less work than comparing them. Inside a shard its tree goes on,
+further vantage points rule out most comparisons, and the rest are exact.
 
 A shard returns links to one member per group, never all pairs, and the groups
 of all shards are joined into components.
@@ -36,8 +42,10 @@ from stationlake.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 REACH = 3
-SHARD_SIZE = 1_024
-SAMPLE_SIZE = 50_000  # fingerprints that shape the tree; all are searched
+LEAF = 1_024  # fingerprints compared with each other, on average
+SHARD_SIZE = 100_000  # fingerprints that a single task takes
+SAMPLE_SIZE = 200_000  # rows that shape the trees of all blocks; all fingerprints are searched
+SAMPLE_OF_SHARD = 64  # rows at least that shape the tree of one shard
 SEED = 42
 HASHES_AT_ONCE = 1 << 17
 
@@ -85,21 +93,32 @@ def distance(prints: np.ndarray, point: np.uint64) -> np.ndarray:
     return np.bitwise_count(prints ^ point)
 
 
+def block_bits(block: int, reach: int) -> int:
+    """The bits of one of ``reach`` + 1 blocks; close fingerprints agree in at least one block."""
+    low, high = 64 * block // (reach + 1), 64 * (block + 1) // (reach + 1)
+    return (1 << high) - (1 << low)
+
+
 @dataclass
 class VantageTree:
-    """Vantage points with the radius of their inner side; leaves are numbered shards."""
+    """Vantage points with the radius of their inner side; leaves are numbered shards.
+
+    The tree serves pairs within ``reach`` bits that agree in the bits of ``block``.
+    """
 
     reach: int
+    block: int
     points: list[int] = field(default_factory=list)
     radii: list[int] = field(default_factory=list)
+    within: list[bool] = field(default_factory=list)  # whether the distance counts bits of the block only
     sides: list[list[int]] = field(default_factory=list)  # next node, or -1 - shard
     shards: int = 0
 
     @classmethod
-    def grow(cls, sample: np.ndarray, leaf: int, reach: int) -> VantageTree:
-        tree = cls(reach)
+    def grow(cls, sample: np.ndarray, leaf: int, reach: int, block: int) -> VantageTree:
+        tree = cls(reach, block)
         rng = np.random.default_rng(SEED)
-        todo: list[tuple[np.ndarray, int, int]] = [(sample, -1, 0)]
+        todo: list[tuple[np.ndarray, int, int]] = [(rng.permutation(sample), -1, 0)]
         while todo:
             prints, parent, side = todo.pop()
             split = tree._split(prints, rng) if len(prints) > leaf else None
@@ -107,44 +126,54 @@ class VantageTree:
                 at, tree.shards = -1 - tree.shards, tree.shards + 1
             else:
                 at = len(tree.points)
-                tree.points.append(int(split[0]))
-                tree.radii.append(split[1])
+                for values, value in zip((tree.points, tree.radii, tree.within), split):
+                    values.append(value)
                 tree.sides.append([0, 0])
-                inner = distance(prints, split[0]) <= split[1]
-                todo += [(prints[inner], at, 0), (prints[~inner], at, 1)]
+                inner, outer = tree._parted(at, prints)
+                todo += [(prints[inner], at, 0), (prints[outer], at, 1)]
             if parent >= 0:
                 tree.sides[parent][side] = at
         return tree
 
-    def _split(self, prints: np.ndarray, rng: np.random.Generator) -> tuple[np.uint64, int] | None:
-        """Of some candidates, the point and radius with the fewest fingerprints near the boundary."""
-        best = None
-        for point in rng.choice(prints, 24):
-            upto = np.cumsum(np.bincount(distance(prints[:4_000], point), minlength=65)) / min(len(prints), 4_000)
-            for radius in np.flatnonzero((upto >= 0.3) & (upto <= 0.7)):
-                near = upto[radius] - (upto[radius - self.reach] if radius >= self.reach else 0)
-                uneven = abs(upto[radius] - 0.5)
-                if best is None or near + uneven < best[0]:
-                    best = near + uneven, point, int(radius)
-        return best and (best[1], best[2])
+    def _away(self, prints: np.ndarray, point: int, within: bool) -> np.ndarray:
+        differing = prints ^ np.uint64(point)
+        return np.bitwise_count(differing & np.uint64(self.block) if within else differing).astype(np.int64)
+
+    def _parted(self, node: int, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which fingerprints go to the inner and to the outer side of a node; some go to both."""
+        away, radius = self._away(prints, self.points[node], self.within[node]), self.radii[node]
+        # An inner point reaches over the boundary; outer points needn't come in as well.
+        return away <= radius, away > radius - (0 if self.within[node] else self.reach)
+
+    def _split(self, prints: np.ndarray, rng: np.random.Generator) -> tuple[int, int, bool] | None:
+        """Of some candidates, the point and radius whose larger side is smallest."""
+        some = prints[:4_000]
+        # Sides that overlap save work only if each is well below the whole: 2 * 0.7 ** 2 < 1.
+        for within, most in ((True, 0.9), (False, 0.7)):
+            best = most, 0, 0
+            for point in rng.choice(some, 16).tolist():
+                upto = np.cumsum(np.bincount(self._away(some, point, within), minlength=65)) / len(some)
+                outer = 1 - (upto if within else np.r_[np.zeros(self.reach), upto][:65])
+                larger = np.maximum(upto, outer)
+                radius = int(np.argmin(larger))
+                if larger[radius] < best[0]:
+                    best = larger[radius], point, radius
+            if best[0] < most:
+                return best[1], best[2], within
+        return None
 
     def deal(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``prints`` with each shard that they go to."""
-        if not self.points:
-            return np.arange(len(prints)), np.zeros(len(prints), np.int64)
         rows, shards = [], []
-        todo = [(0, np.arange(len(prints)))]
+        todo = [(0 if self.points else -1, np.arange(len(prints)))]
         while todo:
             node, at = todo.pop()
             if node < 0 or not len(at):
                 rows.append(at)
                 shards.append(np.full(len(at), -1 - node))
                 continue
-            away = distance(prints[at], np.uint64(self.points[node])).astype(np.int64)
-            radius = self.radii[node]
-            # An inner point reaches over the boundary; outer points needn't come in as well.
-            todo.append((self.sides[node][0], at[away <= radius]))
-            todo.append((self.sides[node][1], at[away > radius - self.reach]))
+            for side, chosen in zip(self.sides[node], self._parted(node, prints[at])):
+                todo.append((side, at[chosen]))
         return np.concatenate(rows), np.concatenate(shards)
 
 
@@ -186,34 +215,81 @@ def _link_close(prints: np.ndarray, a: np.ndarray, b: np.ndarray, reach: int, gr
         _link_close(prints, a[far_a == shell], b[low:high], reach, groups, depth - 1)
 
 
-def shard_links(prints: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join all fingerprints of a shard that are connected within ``reach`` bits."""
-    groups, every = Groups(len(prints)), np.arange(len(prints))
-    _link_close(prints, every, every, reach, groups)
-    moved = np.flatnonzero(groups.root != every)
+def shard_links(prints: np.ndarray, reach: int, block: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join all fingerprints of a shard that agree in ``block`` and are within ``reach`` bits."""
+    rows, leaves = VantageTree.grow(prints, LEAF, reach, block).deal(prints)
+    order = np.argsort(leaves, kind="stable")
+    members, heads = [], []
+    for leaf in np.split(rows[order], np.flatnonzero(np.diff(leaves[order])) + 1):
+        own, every = Groups(len(leaf)), np.arange(len(leaf))
+        _link_close(prints[leaf], every, every, reach, own)
+        members.append(leaf[own.root != every])
+        heads.append(leaf[own.root[own.root != every]])
+    groups = Groups(len(prints))
+    groups.link(np.concatenate(members), np.concatenate(heads))
+    moved = np.flatnonzero(groups.root != np.arange(len(prints)))
     return prints[moved], prints[groups.root[moved]]
 
 
-def close_links(prints: DataFrame, reach: int = REACH, shard_size: int = SHARD_SIZE) -> DataFrame:
-    """Links ``a``, ``b`` between distinct fingerprints (column ``print``) that join all close ones."""
-    total = prints.count()
-    part = min(1.0, SAMPLE_SIZE / max(total, 1))
-    sample = prints.where(F.pmod(F.xxhash64("print"), F.lit(1 << 30)) < int(part * (1 << 30))).toPandas()["print"]
-    sample = np.sort(sample.to_numpy(np.int64)).view(np.uint64)
-    tree = VantageTree.grow(sample, max(8, int(shard_size * part)), reach)
+def _dealt(trees: dict[int, tuple[VantageTree, int]], blocks: int):
+    """Sends rows of shards that have a tree to its leaves, numbered from the tree's first shard on."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = batch.column("print").to_numpy(zero_copy_only=False).astype(np.int64)
-            for some in np.array_split(own, len(own) // 5_000 + 1):
-                rows, shards = tree.deal(some.view(np.uint64))
-                yield pa.record_batch([pa.array(shards), pa.array(some[rows])], names=["shard", "print"])
+            shards, prints = (batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("shard", "print"))
+            order = np.argsort(shards, kind="stable")
+            for at in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1):
+                shard = int(shards[at[0]]) if len(at) else None
+                if shard not in trees:
+                    yield pa.record_batch([pa.array(shards[at]), pa.array(prints[at])], names=["shard", "print"])
+                    continue
+                tree, first = trees[shard]
+                for some in np.array_split(prints[at], len(at) // 5_000 + 1):
+                    rows, leaves = tree.deal(some.view(np.uint64))
+                    yield pa.record_batch(
+                        [pa.array((first + leaves) * blocks + shard % blocks), pa.array(some[rows])], names=["shard", "print"])
+
+    return deal
+
+
+def deal_to_shards(prints: DataFrame, reach: int = REACH, shard_size: int = SHARD_SIZE, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+    """``shard`` and ``print``: distinct fingerprints, each close pair together in some shard.
+
+    The remainder of ``shard`` by ``reach`` + 1 is the block that its pairs
+    agree in. A shard exceeds ``shard_size`` only if its fingerprints lie so
+    close together that splitting it would cost more than comparing them.
+    The driver holds the trees and their sample, some thousandths of the rows.
+    """
+    blocks, first, leaf, total = reach + 1, 1, min(LEAF, shard_size // 2), prints.count()
+    dealt = prints.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(reach).cast("long"))).alias("shard"), "print")
+    large, compact = dict.fromkeys(range(blocks), total) if total > leaf else {}, set()
+    while large:
+        part = min(1.0, max(sample_size, SAMPLE_OF_SHARD * len(large)) / sum(large.values()))
+        chosen = F.pmod(F.xxhash64("print", F.lit(first)), F.lit(1 << 30)) < int(part * (1 << 30))
+        sample = dealt.where(F.col("shard").isin(list(large)) & chosen).toPandas()
+        trees = {}
+        for shard, own in sample.groupby("shard")["print"]:
+            own, least = np.sort(own.to_numpy(np.int64)).view(np.uint64), max(8, int(leaf * part))
+            tree = VantageTree.grow(own, least, reach, block_bits(shard % blocks, reach))
+            if tree.points:
+                trees[shard], first = (tree, first), first + tree.shards
+            elif len(own) > least:
+                compact.add(shard)
+        dealt = stored(dealt.mapInArrow(_dealt(trees, blocks), "shard long, print long"), "fingerprint-shards")
+        sizes = dealt.groupBy("shard").count().where(F.col("count") > shard_size).collect()
+        large = {r["shard"]: r["count"] for r in sizes if r["shard"] not in compact}
+    return dealt
+
+
+def close_links(prints: DataFrame, reach: int = REACH) -> DataFrame:
+    """Links ``a``, ``b`` between distinct fingerprints (column ``print``) that join all close ones."""
 
-    def link(shard: pd.DataFrame) -> pd.DataFrame:
-        a, b = shard_links(shard["print"].to_numpy(np.int64).view(np.uint64), reach)
+    def link(key: tuple[int], shard: pd.DataFrame) -> pd.DataFrame:
+        block = block_bits(key[0] % (reach + 1), reach)
+        a, b = shard_links(shard["print"].to_numpy(np.int64).view(np.uint64), reach, block)
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return prints.mapInArrow(deal, "shard long, print long").groupBy("shard").applyInPandas(link, "a long, b long")
+    return deal_to_shards(prints, reach).groupBy("shard").applyInPandas(link, "a long, b long")
 
 
 def near_duplicate_groups(

@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import pickle
 import random
 import re
 import zlib
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 
 from stationlake.llm import hamming_groups, repeated_spans, token_counts, token_store, toxicity
 from stationlake.llm.collection_bwt import equal_windows
-from stationlake.llm.decontamination import SearchStrings, find_benchmark_passages, uncontaminated, words_hit
+from stationlake.llm.decontamination import STRING_BYTES, SearchStrings, find_benchmark_passages, uncontaminated, words_hit
 from stationlake.llm.keyed_index import KeyedIndex
 from stationlake.llm.tokenizing import read_tokenizer, tokenizer_file, word_encoder
 from stationlake.llm.toxicity_model import train
@@ -70,18 +71,35 @@ def test_near_duplicate_groups(documents, rows):
     assert hamming_groups.one_of_each_group(documents.limit(0)).count() == 0
 
 
-def test_every_close_pair_meets_in_a_shard():
+def test_every_close_pair_meets_in_a_shard(spark):
     rng = np.random.default_rng(1)
-    base = rng.integers(0, 1 << 63, 400, dtype=np.uint64)
-    near = base ^ (np.uint64(1) << rng.integers(0, 63, 400, dtype=np.uint64))
+    base = rng.integers(0, 1 << 63, 1_500, dtype=np.uint64)
+    base[:500] = base[:500] >> np.uint64(16) << np.uint64(16) | np.uint64(77)  # a third alike in one block
+    near = base ^ (np.uint64(1) << rng.integers(0, 63, len(base), dtype=np.uint64))
     prints = np.unique(np.concatenate([base, near, near ^ np.uint64(3)]))
-    tree = hamming_groups.VantageTree.grow(prints, 40, 3)
-    assert tree.shards > 5
+    table = spark.createDataFrame([(p,) for p in prints.view(np.int64).tolist()], "print long")
+    # So small a sample can't shape trees that are deep enough at once.
+    shards = hamming_groups.deal_to_shards(table, 3, shard_size=300, sample_size=200).toPandas()
+    assert shards.groupby("shard").size().max() <= 300
     members = defaultdict(set)
-    for row, shard in zip(*tree.deal(prints)):
-        members[row].add(shard)
+    for shard, own in shards.itertuples(index=False):
+        members[own].add(shard)
     close = np.argwhere(np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 3)
-    assert all(members[a] & members[b] for a, b in close.tolist())
+    signed = prints.view(np.int64).tolist()
+    assert len(close) > 2 * len(prints)
+    assert all(members[signed[a]] & members[signed[b]] for a, b in close.tolist())
+
+
+def test_links_inside_a_shard_join_all_close_fingerprints(monkeypatch):
+    monkeypatch.setattr(hamming_groups, "LEAF", 50)
+    rng = np.random.default_rng(2)
+    base = rng.integers(0, 1 << 47, 600, dtype=np.uint64)  # alike in the last block
+    prints = np.unique(np.concatenate([base, base ^ np.uint64(5), base ^ np.uint64(5 << 9 | 5)]))
+    a, b = hamming_groups.shard_links(prints, 3, hamming_groups.block_bits(3, 3))
+    root = {int(p): int(p) for p in prints} | dict(zip(a.tolist(), b.tolist()))
+    i, j = np.nonzero(np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 3)
+    assert all(root[x] == root[y] for x, y in zip(prints[i].tolist(), prints[j].tolist()))
+    assert np.all(np.bitwise_count(a ^ b) <= 6)
 
 
 def plain_words(text: str | None) -> list[str]:
@@ -118,7 +136,7 @@ def test_large_benchmarks_are_searched_in_groups(spark, documents, rows, monkeyp
     benchmark = spark.createDataFrame([(i, r[1]) for i, r in enumerate(rows[10:20])], "item_id long, text string")
     columns = ("row.doc_id", "found.n_words", "found.hits", "found.items")
     once = find_benchmark_passages(documents, benchmark).select(*columns).collect()
-    monkeypatch.setattr("stationlake.llm.decontamination.GROUP_BYTES", 1_000)
+    monkeypatch.setattr("stationlake.llm.decontamination.GROUP_BYTES", 6_000)
     assert sorted(find_benchmark_passages(documents, benchmark).select(*columns).collect(), key=str) == sorted(once, key=str)
 
 
@@ -128,6 +146,14 @@ def test_search_finds_strings_of_all_lengths():
     assert (n, sorted(hits), items) == (10, [(0, 1), (1, 3), (3, 9), (9, 10)], {"a", "b", "c"})
 
 
+def test_search_tables_stay_small():
+    rng = random.Random(3)
+    items = [(str(i), sentence(rng, 1_000)) for i in range(50)]
+    tables = len(pickle.dumps(SearchStrings.build(items + items)))
+    # Jump tables of fixed size come on top, one for each range of lengths.
+    assert tables < sum(len(t.encode()) for _, t in items + items) + STRING_BYTES * 100_000 + 5 * (1 << 20)
+
+
 def plain_repeats(rows: list[tuple]) -> list[tuple]:
     seen, out = set(), {}
     twin = lambda r: (r[0] is None, r[0] or 0)
