@@ -19,7 +19,7 @@ a station holding a large share of the rows does not load one task.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,16 +64,16 @@ def routed_rows(raw: DataFrame, file_column: str = "source_file") -> DataFrame:
     return raw.where(matches).withColumn(SOURCE_MONTH, F.concat(year, month))
 
 
-def type_raw(raw: DataFrame, types: Mapping[str, str] | None = None) -> DataFrame:
+def type_raw(raw: DataFrame, types: Mapping[str, str] | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Steps 1-3: markers to null, time parsed, numbers cast; one projection.
 
     ``types`` gives columns another type than the layer's own: ``timestamp``,
     ``double`` or ``string``, each read as strictly as there.
 
     Columns beyond the 31 raw fields (``metar``, file names) are dropped,
-    except ``source_month`` which is carried along when present.
+    except those in ``carry``, left as they are, and ``source_month`` when present.
     """
-    exprs = []
+    exprs = [F.col(name) for name in carry]
     for name in RAW_COLUMNS:
         kind = (types or {}).get(name, BRONZE_SCHEMA[name].dataType.simpleString())
         exprs.append(PARSERS[kind](missing_to_null(name)).alias(name))

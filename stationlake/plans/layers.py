@@ -9,7 +9,7 @@ every task filters against the same value.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +51,18 @@ def bronze_rows(
     return bronze_ops.raw_to_bronze(raw, as_of, types)
 
 
+def typed_rows(
+    spark: SparkSession, root: str, as_of: dt.datetime | Column | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Keyed raw rows typed as in bronze, copies kept, with the raw columns in ``carry``.
+
+    For results that copies cannot change: without deduplication nothing is
+    shuffled, and only the columns in use are read.
+    """
+    typed = bronze_ops.type_raw(routed_raw(spark, root).drop(bronze_ops.SOURCE_MONTH), carry=carry)
+    return bronze_ops.null_future_times(typed, as_of).where("station IS NOT NULL AND valid IS NOT NULL")
+
+
 def bronze_rows_by_month(
     spark: SparkSession, root: str, as_of: dt.datetime | Column | None = None
 ) -> DataFrame:
