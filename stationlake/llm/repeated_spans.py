@@ -38,6 +38,7 @@ BUCKET = 8_000  # stretches transformed together, on average
 CROWD = 100_000  # stretches around one anchor that a single task takes
 
 NO_ID = (1 << 63) - 1
+SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)  # odd factors of a hash
 MORE = 8  # low bits of a stretch's place, for its windows; those above are its start
 
 
@@ -100,6 +101,17 @@ def _pieces(ids: list[int], twins: list[int], texts: pa.Array) -> Iterator[tuple
         yield np.array(parts), b"".join(data), np.cumsum([*map(len, data)])
 
 
+def _known_repeats(content: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Stretches with a smaller place, given by columns of ``places``, among those of equal content."""
+    order = np.argsort(content, kind="stable")
+    equal = content[order][1:] == content[order][:-1]
+    rows = order[np.r_[False, equal] | np.r_[equal, False]] if len(order) else order
+    rows = rows[np.lexsort((*places[rows].T[::-1], content[rows]))]
+    new = np.r_[True, content[rows][1:] != content[rows][:-1]][:len(rows)]
+    first = rows[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    return rows[(places[rows] != places[first]).any(axis=1)]
+
+
 def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for parts, data, part_ends in _pieces(batch.column("id").to_pylist(), batch.column("twin").to_pylist(), batch.column("text")):
@@ -109,18 +121,28 @@ def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             content = np.fromiter(
                 (xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(first.tolist(), (last + WIDTH).tolist())), np.uint64, len(first))
             start = first - (part_ends[owner] - np.diff(part_ends, prepend=0)[owner]) + parts[owner, 2]
+            places = np.column_stack([parts[owner, :2], start << MORE | (last - first)])
+            # Repeats seen already go anywhere, so a common passage doesn't send all its copies to one task.
+            known = _known_repeats(content, places)
+            spread = places[known].view(np.uint64) * SPREAD
+            anchors[known] = spread[:, 0] ^ spread[:, 1] ^ spread[:, 2]
+            hidden = np.zeros(len(content), bool)
+            hidden[known] = True
             yield pa.record_batch({
-                "anchor": anchors.view(np.int64), "content": content.view(np.int64), "id": parts[owner, 0],
-                "twin": parts[owner, 1], "place": start << MORE | (last - first),
+                "anchor": anchors.view(np.int64), "content": pa.array(content.view(np.int64), mask=hidden),
+                "id": places[:, 0], "twin": places[:, 1], "place": places[:, 2],
             })
 
 
 def _repeated(stretches: DataFrame) -> DataFrame:
-    """Stretches that share their anchor: whole repeats, and the first ones of anchors with different stretches."""
+    """Stretches that share their anchor: whole repeats, and the first ones of anchors with different stretches.
+
+    Those without ``content`` are known to be whole repeats.
+    """
     anchor = Window.partitionBy("anchor")
     same = Window.partitionBy("anchor", "content").orderBy("id", "twin", "place")
     return (
-        stretches.withColumn("whole", F.rank().over(same) > 1)
+        stretches.withColumn("whole", F.col("content").isNull() | (F.rank().over(same) > 1))
         .withColumn("varied", F.min("content").over(anchor) != F.max("content").over(anchor))
         .withColumn("crowd", F.when(F.col("varied"), F.count_if(~F.col("whole")).over(anchor)))
         .where("whole OR varied")

@@ -174,6 +174,15 @@ def test_repeated_passages(documents, rows, crowd):
     assert sorted(got, key=str) == sorted(plain_repeats(rows), key=str)
 
 
+def test_repeats_known_before_the_shuffle():
+    rng = np.random.default_rng(1)
+    for n in [0, 1, 2, 5, 60] * 20:
+        content, places = rng.integers(0, 9, n).astype(np.uint64), rng.integers(-2, 3, (n, 3))
+        rows = [(int(c), tuple(p)) for c, p in zip(content, places.tolist())]
+        want = [i for i, (c, p) in enumerate(rows) if any(c == other and q < p for other, q in rows)]
+        assert sorted(repeated_spans._known_repeats(content, places)) == want
+
+
 def test_texts_without_an_id_keep_their_own_passages(spark):
     rng = random.Random(8)
     shared, own = sentence(rng, 60), sentence(rng, 60)
