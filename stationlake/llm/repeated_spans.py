@@ -9,6 +9,7 @@ strings are brought together without shipping all suffixes:
 2. A stretch that repeats an earlier one as a whole is repeated throughout.
 3. Of the different stretches around one anchor, the first of each goes into a
    collection Burrows-Wheeler transform, which finds the strings they share.
+   Those that agree with no other beyond the anchor are left out of it.
 
 Documents are ordered by id, those without an id last; among texts with one id
 a hash decides. Rows alike in id and text are the same document and all get
@@ -39,7 +40,10 @@ CROWD = 100_000  # stretches around one anchor that a single task takes
 
 NO_ID = (1 << 63) - 1
 SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)  # odd factors of a hash
-MORE = 8  # low bits of a stretch's place, for its windows; those above are its start
+# A stretch's place holds its start, the offset of its anchor, and in the lowest bits how many strings follow the first.
+MORE = 8
+OFFSET = 8
+HALF = (WIDTH - ANCHOR) // 2  # every string holds its anchor and at least so many bytes on one side of it
 
 
 def _documents(documents: DataFrame) -> DataFrame:
@@ -61,8 +65,8 @@ def _hashes(text: np.ndarray) -> np.ndarray:
     return found ^ (found >> np.uint64(29))
 
 
-def _stretches(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors in ``text`` with the first and last string that each stands for.
+def _stretches(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and positions of anchors in ``text``, with the first and last string that each stands for.
 
     ``ends`` holds for each byte where its document ends.
     """
@@ -78,7 +82,7 @@ def _stretches(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
     start = np.flatnonzero(np.arange(len(lowest)) + WIDTH <= ends[:len(lowest)])
     anchor = (lowest[start] & place).astype(np.int64)
     new = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])[:len(anchor)]
-    return hashes[anchor[new]], start[new], start[np.r_[new[1:], len(start)] - 1][:len(new)]
+    return hashes[anchor[new]], anchor[new], start[new], start[np.r_[new[1:], len(start)] - 1][:len(new)]
 
 
 def _pieces(ids: list[int], twins: list[int], texts: pa.Array) -> Iterator[tuple[np.ndarray, bytes, np.ndarray]]:
@@ -116,12 +120,12 @@ def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for parts, data, part_ends in _pieces(batch.column("id").to_pylist(), batch.column("twin").to_pylist(), batch.column("text")):
             ends = np.repeat(part_ends, np.diff(part_ends, prepend=0))
-            anchors, first, last = _stretches(np.frombuffer(data, np.uint8), ends)
+            anchors, position, first, last = _stretches(np.frombuffer(data, np.uint8), ends)
             owner = np.searchsorted(part_ends, first, "right")
             content = np.fromiter(
                 (xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(first.tolist(), (last + WIDTH).tolist())), np.uint64, len(first))
             start = first - (part_ends[owner] - np.diff(part_ends, prepend=0)[owner]) + parts[owner, 2]
-            places = np.column_stack([parts[owner, :2], start << MORE | (last - first)])
+            places = np.column_stack([parts[owner, :2], (start << OFFSET | position - first) << MORE | last - first])
             # Repeats seen already go anywhere, so a common passage doesn't send all its copies to one task.
             known = _known_repeats(content, places)
             spread = places[known].view(np.uint64) * SPREAD
@@ -151,7 +155,7 @@ def _repeated(stretches: DataFrame) -> DataFrame:
 
 
 def _start() -> Column:
-    return F.shiftright("place", MORE)
+    return F.shiftright("place", OFFSET + MORE)
 
 
 def _last() -> Column:
@@ -166,25 +170,38 @@ def _cut_stretches(crowd: int):
             for doc_id, twin, text, wanted in zip(*(batch.column(c) for c in ("id", "twin", "text", "wanted"))):
                 data, rows = text.as_py().encode(), []
                 for s in wanted.as_py():
-                    start, more = s["place"] >> MORE, s["place"] & (1 << MORE) - 1
+                    start, more = s["place"] >> OFFSET + MORE, s["place"] & (1 << MORE) - 1
                     if s["crowd"] <= crowd:
-                        rows.append((s["anchor"], start, data[start:start + more + WIDTH], False))
+                        offset = s["place"] >> MORE & (1 << OFFSET) - 1
+                        rows.append((s["anchor"], start, offset, data[start:start + more + WIDTH], False))
                     else:
                         strings = [(at, data[at:at + WIDTH]) for at in range(start, start + more + 1)]
-                        rows += [(xxhash.xxh3_64_intdigest(x) - (1 << 63), at, x, True) for at, x in strings]
-                anchor, start, data, alone = zip(*rows)
+                        rows += [(xxhash.xxh3_64_intdigest(x) - (1 << 63), at, 0, x, True) for at, x in strings]
+                anchor, start, offset, data, alone = zip(*rows)
                 yield pa.record_batch({
                     "anchor": pa.array(anchor, pa.int64()), "id": pa.array([doc_id.as_py()] * len(rows), pa.int64()),
-                    "twin": pa.array([twin.as_py()] * len(rows), pa.int64()), "start": pa.array(start, pa.int64()),
+                    "twin": pa.array([twin.as_py()] * len(rows), pa.int64()), "start": pa.array(start, pa.int64()), "offset": pa.array(offset, pa.int64()),
                     "data": pa.array(data, pa.binary()), "alone": pa.array(alone),
                 })
 
     return cut
 
 
+def _comparable(rows: pd.DataFrame) -> np.ndarray:
+    """Stretches that agree with another in the anchor and ``HALF`` bytes beside it; no others can share a string."""
+    offset, size = rows["offset"].to_numpy(), rows["data"].map(len).to_numpy()
+    pairs = list(zip(rows["data"], offset.tolist()))
+    before = pd.Series([data[max(at - HALF, 0):at + ANCHOR] for data, at in pairs], dtype=object).duplicated(keep=False).to_numpy()
+    after = pd.Series([data[at:at + ANCHOR + HALF] for data, at in pairs], dtype=object).duplicated(keep=False).to_numpy()
+    return before & (offset >= HALF) | after & (size - offset >= ANCHOR + HALF)
+
+
 def _shared_strings(bucket: pd.DataFrame) -> pd.DataFrame:
     """Runs of strings in a bucket of stretches that occur earlier in it."""
-    rows = bucket.drop_duplicates(["id", "twin", "start"]).sort_values(["id", "twin", "start"], ignore_index=True)
+    rows = bucket.drop_duplicates(["id", "twin", "start"])
+    rows = rows[_comparable(rows)].sort_values(["id", "twin", "start"], ignore_index=True)
+    if rows.empty:
+        return rows[["id", "twin", "start"]].assign(end=rows["start"])
     owner, offset, group = equal_windows(rows["data"].tolist(), WIDTH)
     order = np.lexsort((offset, owner, group))
     later = order[1:][group[order][1:] == group[order][:-1]]
@@ -208,7 +225,7 @@ def repeated_runs(documents: DataFrame, crowd: int = CROWD) -> DataFrame:
     buckets = varied.count() // BUCKET + 1
     wanted = varied.groupBy("id", "twin").agg(F.collect_set(F.struct("anchor", "place", "crowd")).alias("wanted"))
     cut = texts.join(wanted, ["id", "twin"]).select("id", "twin", "text", "wanted").mapInArrow(
-        _cut_stretches(crowd), "anchor long, id long, twin long, start long, data binary, alone boolean")
+        _cut_stretches(crowd), "anchor long, id long, twin long, start long, offset long, data binary, alone boolean")
     shared = cut.where("NOT alone").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets))).applyInPandas(
         _shared_strings, "id long, twin long, start long, end long")
     runs = whole.unionByName(shared)
