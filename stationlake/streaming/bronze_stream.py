@@ -140,7 +140,9 @@ def merge_hourly(spark: SparkSession, updates: DataFrame, target: str) -> None:
             raise
         merged = updates
     (
-        merged.hint("rebalance", "day")
+        # A day has 24 rows of a station at most. Spark plans a stream's batches without
+        # adaptive execution, so a rebalance would leave each task with a file for every day.
+        merged.repartition("day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
