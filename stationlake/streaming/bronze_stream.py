@@ -2,8 +2,8 @@
 
 Raw files are read as a file stream. Each micro-batch is typed exactly as
 the batch bronze build does; repeats are dropped against a deduplication
-state kept in the checkpoint (RocksDB-backed when configured), so a copy
-arriving in a later batch is still removed. Times after ``as_of`` are
+state kept in the checkpoint and in RocksDB, outside the executors' heaps, so
+a copy arriving in a later batch is still removed. Times after ``as_of`` are
 nulled after deduplication, as in batch. The file sink commits each batch
 through its own log, so a restart from the checkpoint neither loses nor
 repeats rows.
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from stationlake.functions.columns import surrogate_key
 from stationlake.operators import bronze as b
 from stationlake.schema import BRONZE_SCHEMA, DOUBLE_COLUMNS, LANDING_COLUMNS, RAW_COLUMNS, TIME_COLUMN
-from stationlake.session import run_folder
+from stationlake.session import run_folder, start_stream
 from stationlake.sources.tables import stream_source
 
 RAW_FILE_SCHEMA = T.StructType(
@@ -36,6 +36,8 @@ STREAM_BRONZE_SCHEMA = T.StructType(
     BRONZE_SCHEMA.fields
     + [T.StructField("load_month", T.StringType()), T.StructField("station_key", T.StringType())]
 )
+# Most files a batch adds for the rows of a month that name no station.
+UNNAMED_FILES = 32
 HOURLY_SCHEMA = "station string, hour_start timestamp, n_reports bigint, avg_tmpf double"
 
 
@@ -62,7 +64,10 @@ def start_bronze_stream(
     """Start the raw-to-bronze stream from the raw folder ``source`` into ``sink``.
 
     Output is partitioned by landing month and station; the station stays
-    in the data with its exact text.
+    in the data with its exact text. A folder's rows are brought together
+    first, so a batch adds one file to it and not one from every task. Only
+    rows without a station, whose number no reporting interval bounds, are
+    spread over several.
     """
     reader = spark.readStream.schema(RAW_FILE_SCHEMA)
     if max_files_per_trigger:
@@ -73,15 +78,16 @@ def start_bronze_stream(
         F.col(b.SOURCE_MONTH).alias("load_month"),
         F.col("station").alias("station_key"),
     )
+    spread = F.when(F.col("station").isNull(), F.pmod(F.xxhash64(*RAW_COLUMNS), F.lit(UNNAMED_FILES)))
     writer = (
-        out.writeStream.format("parquet")
+        out.repartition("load_month", "station_key", spread).writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy("load_month", "station_key")
         .outputMode("append")
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(sink)
+    return start_stream(spark, writer, sink)
 
 
 def read_stream_bronze(spark: SparkSession, sink: str) -> DataFrame:
@@ -164,7 +170,7 @@ def start_hourly_stream(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_stream(spark, writer)
 
 
 def stream_hourly_observation_counts(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from stationlake.plans import layers
 from stationlake.schema import LANDING_COLUMNS
@@ -64,3 +65,18 @@ def test_signed_zeros_are_one_value_in_both_ways(spark, scratch):
     spark.createDataFrame([("X_202301_chunk0.parquet", *r) for r in reports], columns).write.parquet(f"{scratch}/raw_observations.parquet")
     assert layers.bronze_rows(spark, scratch, AS_OF).count() == 1
     assert bronze_stream.stream_raw_to_bronze(spark, scratch, f"{scratch}/out", AS_OF).count() == 1
+
+
+def test_a_batch_adds_one_file_to_each_folder(spark, scratch):
+    # Made-up reports: two stations over four days, an hour apart.
+    columns = "source_file string, " + ", ".join(f"{c} string" for c in LANDING_COLUMNS)
+    reports = [(f"{s}_202301_chunk0.parquet", s, f"2023-01-0{day} {hour:02}:00", *["M"] * (len(LANDING_COLUMNS) - 2))
+               for s in ("X", "Y") for day in range(1, 5) for hour in range(24)]
+    spark.createDataFrame(reports, columns).write.parquet(f"{scratch}/raw_observations.parquet")
+    hours = bronze_stream.stream_hourly_observation_counts(spark, scratch, f"{scratch}/out", AS_OF)
+    assert hours.count() == len(reports)
+    for folder in ("bronze/load_month=202301/station_key=X", "bronze/load_month=202301/station_key=Y",
+                   *(f"hourly/day=2023-01-0{day}" for day in range(1, 5))):
+        assert len(list(Path(scratch, "out", folder).glob("*.parquet"))) == 1, folder
+    state = Path(scratch, "out", "_checkpoints/bronze/offsets/0").read_text()
+    assert "RocksDBStateStoreProvider" in state
