@@ -10,7 +10,7 @@ from stationlake.functions.columns import repair_direction, sunday_week, is_week
 from stationlake.operators import bronze as b
 from stationlake.operators.marts import dim_date, station_summary
 from stationlake.operators.silver import batch_station_means, repair_and_impute
-from stationlake.sources.sinks import read_observations, write_observations
+from stationlake.sources.sinks import read_observations, write_observations, write_partitioned
 from stationlake.operators.staging import newer_than, require_keys, stage
 from stationlake.schema import LANDING_COLUMNS, OBSERVATION_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from stationlake.sources import sinks
@@ -161,3 +161,19 @@ def test_bronze_round_trip_keeps_station_text(spark, scratch):
 
 def test_landing_columns_include_report_text():
     assert LANDING_COLUMNS[-1] == "metar" and len(LANDING_COLUMNS) == 32
+
+
+def test_copies_without_a_time_are_numbered_alone(spark):
+    # Made-up times: the two far ones become null and their rows equal.
+    times = ("2023-01-01 00:00", "2023-01-01 01:00", "2099-01-01 00:00", "2099-01-02 00:00")
+    raw = spark.createDataFrame([("X", t, *["M"] * (len(RAW_COLUMNS) - 2)) for t in times], ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    bronze = b.raw_to_bronze(raw, AS_OF)
+    ids = [r.observation_id for r in stage(bronze, deduplicated=True).collect()]
+    assert len(set(ids)) == 4
+    assert sorted(ids) == sorted(r.observation_id for r in stage(bronze).collect())
+
+
+def test_gathered_rows_are_written_where_they_are(spark, scratch):
+    rows = spark.range(8, numPartitions=2).select("id", F.lit("202301").alias("month"))
+    write_partitioned(rows, f"{scratch}/a", ["month"], gathered=True)
+    assert spark.read.parquet(f"{scratch}/a").groupBy(F.input_file_name()).count().select("count").collect() == [(4,), (4,)]
