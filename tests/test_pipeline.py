@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -89,6 +90,24 @@ def test_upsert_replaces_matches(spark, scratch, sf):
     assert touched
 
 
+def test_upsert_into_old_and_new_months(spark, scratch, sf):
+    fact = spark.read.parquet(f"{sf}/silver_history.parquet").select(*OBSERVATION_COLUMNS)
+    path = loads.copy_fact(spark, fact, f"{scratch}/silver")
+    december = fact.where("partition_date = '2022-12-01'").orderBy("observation_id").limit(3)
+    moved = december.limit(1).withColumn("partition_date", F.lit("2023-01-01").cast("date"))
+    batch = december.join(moved.select("observation_id"), "observation_id", "left_anti").unionByName(moved)
+    loads.sinks.write_observations(batch, f"{scratch}/batch")
+    stored = loads.sinks.read_observations(spark, f"{scratch}/batch")
+    old = {f.name for f in Path(scratch, "silver").glob("partition_date=2022-11-01/*.parquet")}
+    for _ in range(2):
+        touched = loads.sinks.upsert_by_key(spark, stored, path, batch_is_fixed=True)
+        assert sorted(map(str, touched)) == ["2022-12-01", "2023-01-01"]
+        after = loads.sinks.read_observations(spark, path)
+        assert after.count() == after.select("observation_id").distinct().count() == fact.count()
+        assert after.where("partition_date = '2023-01-01'").count() == 1
+    assert {f.name for f in Path(scratch, "silver").glob("partition_date=2022-11-01/*.parquet")} == old
+
+
 def test_backfill_resumes_and_reruns_unchanged(spark, sf, scratch):
     months = ["202301", "202302", "202303"]
     loads.monthly_backfill(spark, sf, months[:1], folder=scratch, as_of=AS_OF)
