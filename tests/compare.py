@@ -8,7 +8,7 @@ import math
 import pandas as pd
 
 
-def _norm(v, digits: int):
+def _norm(v):
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return None
     if v is pd.NaT or v is pd.NA:
@@ -26,16 +26,16 @@ def _norm(v, digits: int):
     if isinstance(v, (int,)) and not isinstance(v, bool):
         return float(v)
     if isinstance(v, float):
-        return round(v, digits)
+        return v  # rounded for the order only: values a hair apart can round to different sides
     if hasattr(v, "item"):
-        return _norm(v.item(), digits)
+        return _norm(v.item())
     return v
 
 
 def rows_of(pdf: pd.DataFrame, digits: int) -> list[tuple]:
     out = []
     for rec in pdf.astype(object).itertuples(index=False, name=None):
-        out.append(tuple(_norm(v, digits) for v in rec))
+        out.append(tuple(_norm(v) for v in rec))
     # Rows that agree up to the last digits must not change places because of those.
     def key(row: tuple, digits: int) -> tuple:
         return tuple((x is None, str(round(x, digits) if isinstance(x, float) else x)) for x in row)

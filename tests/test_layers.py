@@ -177,3 +177,12 @@ def test_gathered_rows_are_written_where_they_are(spark, scratch):
     rows = spark.range(8, numPartitions=2).select("id", F.lit("202301").alias("month"))
     write_partitioned(rows, f"{scratch}/a", ["month"], gathered=True)
     assert spark.read.parquet(f"{scratch}/a").groupBy(F.input_file_name()).count().select("count").collect() == [(4,), (4,)]
+
+
+def test_rows_in_order_are_not_sorted_again(spark, scratch):
+    rows = spark.range(8, numPartitions=1).select((8 - F.col("id")).alias("id"), (F.col("id") % 2).cast("string").alias("month"))
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    write_partitioned(rows, f"{scratch}/a", ["month"], ["id"], in_order=True)
+    assert [r.id for r in spark.read.parquet(f"{scratch}/a").where("month = '0'").collect()] == [8, 6, 4, 2]
+    assert spark.conf.get(name) == before

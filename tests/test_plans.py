@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from stationlake.operators.bronze import raw_to_bronze
 from stationlake.plans import layers, marts
 
 
@@ -24,3 +25,10 @@ def test_summary_reads_only_needed_columns(spark, sf):
     read = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "observation_id" not in read and "present_weather_code" not in read
     assert "wind_speed" in read and "partial_avg" in plan
+
+
+def test_removing_copies_leaves_rows_near_each_other(spark, sf):
+    raw = layers.raw_month(spark, sf, "202302")
+    near = raw_to_bronze(raw, near=["station", "valid"])
+    assert _plan(near).count("Exchange") == 1
+    assert near.exceptAll(raw_to_bronze(raw)).count() == 0 and near.count() == raw_to_bronze(raw).count()
