@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from stationlake.operators.bronze import raw_to_bronze
 from stationlake.plans import layers, marts
 
@@ -27,6 +29,11 @@ def test_summary_reads_only_needed_columns(spark, sf):
     assert "wind_speed" in read and "partial_avg" in plan
 
 
+def test_new_rows_are_shuffled_once(spark, sf):
+    mark = dt.datetime(2022, 12, 31, tzinfo=dt.timezone.utc)
+    assert _plan(layers.keyed_rows_after(spark, sf, mark)).count("Exchange") == 1
+
+
 def test_removing_copies_leaves_rows_near_each_other(spark, sf):
     raw = layers.raw_month(spark, sf, "202302")
     near = raw_to_bronze(raw, near=["station", "valid"])
