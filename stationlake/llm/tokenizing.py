@@ -52,6 +52,11 @@ def word_encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
+def forget_encoders() -> None:
+    """Drop this worker's encoders, for jobs that need the room and encode nothing."""
+    word_encoder.cache_clear()
+
+
 def cut_words(text: str) -> list[str]:
     """Cut a text before each single space between visible characters, where a new piece always begins."""
     return WORD_START.split(text)

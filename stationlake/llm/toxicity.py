@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.llm.tokenizing import forget_encoders
 from stationlake.llm.toxicity_model import Classifier, train
 from stationlake.sources.tables import read_table
 
@@ -53,20 +54,29 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = SAM
     return model
 
 
-def score_toxicity(documents: DataFrame, model: Classifier) -> DataFrame:
-    """``documents`` as the struct ``row``, with the ``score`` of its text."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def score_batches(model: Classifier, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of the struct ``row``, with the ``score`` of its text.
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Workers go from one job's tasks to another's. So what an earlier job left
+    there is dropped first, and the words met here are forgotten at the end.
+    """
+    forget_encoders()
+    try:
         for batch in batches:
+            pa.default_memory_pool().release_unused()
             for at in range(0, len(batch), TEXTS_AT_ONCE):
-                some = batch.slice(at, TEXTS_AT_ONCE)
-                rows = some.column("row")
-                scores = shared.value.score(rows.field("text").to_pylist())
+                rows = batch.slice(at, TEXTS_AT_ONCE).column("row")
+                scores = model.score(rows.field("text").to_pylist())
                 yield pa.record_batch([rows, pa.array(scores, pa.float64())], names=["row", "score"])
+    finally:
+        model.forget()
+
 
+def score_toxicity(documents: DataFrame, model: Classifier) -> DataFrame:
+    """``documents`` as the struct ``row``, with the ``score`` of its text."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
     rows = documents.select(F.struct(*documents.columns).alias("row"))
-    return rows.mapInArrow(score, rows.withColumn("score", F.lit(0.0)).schema)
+    return rows.mapInArrow(lambda batches: score_batches(shared.value, batches), rows.withColumn("score", F.lit(0.0)).schema)
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -114,7 +114,8 @@ class Classifier:
             known = len(self.rows)
             room = 0 if self.inputs is None else len(self.inputs)
             if known + len(new) > room:
-                grown = np.empty((max(2 * room, known + len(new)), gates.shape[1]), np.float32)
+                # Rows take up memory once they are written, so there is room for all from the start.
+                grown = np.empty((max(2 * room, known + len(new), REMEMBERED * 5 // 4), gates.shape[1]), np.float32)
                 if known:
                     grown[:known] = self.inputs[:known]
                 self.inputs = grown

@@ -12,6 +12,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -21,7 +22,7 @@ from stationlake.llm.collection_bwt import equal_windows
 from stationlake.llm.decontamination import STRING_BYTES, SearchStrings, find_benchmark_passages, uncontaminated, words_hit
 from stationlake.llm.keyed_index import KeyedIndex
 from stationlake.llm.tokenizing import read_tokenizer, tokenizer_file, word_encoder
-from stationlake.llm.toxicity_model import train
+from stationlake.llm.toxicity_model import Classifier, train
 
 DOCUMENT = "doc_id long, text string, source string, score double"
 
@@ -307,3 +308,13 @@ def test_wordless_texts_get_the_share_of_all_labels(spark):
 
 def test_classifier_without_both_labels():
     assert (train(["a", "b"], np.array([0, 0])).score(["a", None]) < 0.5).all()
+
+
+def test_scoring_leaves_no_words_in_a_worker():
+    word_encoder(read_tokenizer(tokenizer_file())).encode("left by an earlier job")
+    model = Classifier.fresh()
+    rows = pa.array([{"text": "some words to score"}, {"text": None}])
+    scored = list(toxicity.score_batches(model, iter([pa.record_batch([rows], names=["row"])])))
+    assert [batch.num_rows for batch in scored] == [2]
+    assert not model.rows and model.inputs is None
+    assert word_encoder.cache_info().currsize == 0
