@@ -84,9 +84,9 @@ def _shard_writer(folder: str, definition: str, end_id: int) -> Callable[[Iterat
 
         for batch in batches:
             pa.default_memory_pool().release_unused()  # of the batches before
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for doc_id, encoded in zip(batch.column("doc_id").to_pylist(), encoder.encode_all(batch.column("text"))):
                 ids.append(doc_id)
-                payload.append(encoder.encode(text.as_py()) + end)
+                payload.append(encoded + end)
                 filled += len(payload[-1])
                 if filled >= SHARD_BYTES:
                     yield flush()

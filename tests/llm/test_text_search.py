@@ -10,6 +10,7 @@ import random
 import re
 import zlib
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,11 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from stationlake.llm import hamming_groups, repeated_spans, token_counts, token_store, toxicity
+from stationlake.llm import hamming_groups, repeated_spans, token_counts, token_store, tokenizing, toxicity
 from stationlake.llm.collection_bwt import equal_windows
 from stationlake.llm.decontamination import STRING_BYTES, SearchStrings, find_benchmark_passages, uncontaminated, words_hit
 from stationlake.llm.keyed_index import KeyedIndex
-from stationlake.llm.tokenizing import read_tokenizer, tokenizer_file, word_encoder
+from stationlake.llm.tokenizing import WordEncoder, read_tokenizer, tokenizer_file, word_encoder
 from stationlake.llm.toxicity_model import Classifier, train
 
 DOCUMENT = "doc_id long, text string, source string, score double"
@@ -226,6 +227,33 @@ def test_stored_tokens_come_back(spark, rows):
     assert token_store.tokenized(documents.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("remembered", [tokenizing.REMEMBERED_WORDS, 50])
+def test_texts_encoded_together(monkeypatch, remembered):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", remembered)
+    monkeypatch.setattr(tokenizing, "TEXT_BYTES", 3_000)
+    rng, tokenizer = random.Random(6), Tokenizer.from_file(tokenizer_file())
+    # Made-up scraps that tokenizers part in different ways.
+    scraps = [*" \n\t\r\x1c\x85\xa0\u2028\u3000éñ²½١中😀aB7,!('_", "  ", "\n\n", "'s", "'tis", "don't", " the", "<|endoftext|>", "<|"]
+    texts = [None, "", *["".join(rng.choices(scraps, k=rng.randint(0, 14))) for _ in range(5_000)], None]
+    want = [np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, "<u2").tobytes() for text in texts]
+    encoder = WordEncoder(read_tokenizer(tokenizer_file()))
+    for column in (pa.array(texts), pa.array(["left out", *texts])[1:]):
+        assert list(encoder.encode_all(column)) == want
+    assert list(encoder.encode_all(pa.array([], pa.string()))) == []
+
+
+def test_each_word_is_encoded_once(monkeypatch):
+    encoded = []
+    plain = tokenizing.encode_parts
+    monkeypatch.setattr(tokenizing, "encode_parts", lambda tokenizer, parts: encoded.extend(parts) or plain(tokenizer, parts))
+    monkeypatch.setattr(tokenizing, "REMEMBERED", 1_000)
+    encoder = WordEncoder(read_tokenizer(tokenizer_file()))
+    words = ["".join(letters) for letters in product("abcdefghijklmnopqr", repeat=3)]
+    texts = pa.array([" ".join(words[at:at + 500]) for at in range(0, len(words), 500)] * 3)
+    assert len(list(encoder.encode_all(texts))) == len(texts)
+    assert len(encoded) == len(set(encoded)) >= 5_000
+
+
 def test_index_knows_its_keys_only():
     ids, copies = np.arange(5_000) * 7, np.arange(5_000) % 3
     index = KeyedIndex.from_bytes(KeyedIndex.build(ids, copies, {"at": ids * 2}).to_bytes())
