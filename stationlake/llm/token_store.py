@@ -16,7 +16,6 @@ their texts. Extra columns are ignored. An empty table gives no files.
 from __future__ import annotations
 
 import uuid
-import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -171,13 +170,16 @@ def locate(store: TokenStore, keys: DataFrame) -> DataFrame:
 
 
 def read_documents(store: TokenStore, keys: DataFrame) -> DataFrame:
-    """The ids of documents, found through the index: ``id``, ``copy``, ``start``, ``n_tokens`` and ``ids``."""
+    """The ids of documents, found through the index: ``id``, ``copy``, ``start``, ``n_tokens`` and ``ids``.
+
+    ``ids`` holds little-endian 32-bit integers, however wide they are in the shards.
+    """
     width = store.bytes_per_id
 
     def read(located: pd.DataFrame) -> pd.DataFrame:
-        data = memoryview(read_file(located["shard"].iloc[0]))
+        data = np.frombuffer(read_file(located["shard"].iloc[0]), f"<u{width}")
         ids = [
-            bytes(data[offset * width:(offset + length) * width])
+            data[offset:offset + length].astype("<u4").tobytes()
             for offset, length in zip(located["offset"], located["length"])
         ]
         return located[["id", "copy", "start"]].assign(n_tokens=located["length"], ids=ids)
@@ -187,17 +189,15 @@ def read_documents(store: TokenStore, keys: DataFrame) -> DataFrame:
     )
 
 
-def checksums(documents: DataFrame, width: int) -> DataFrame:
-    """``ids_crc32``, the checksum of each document's ids as 32-bit integers, in place of ``ids``."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [zlib.crc32(np.frombuffer(ids.as_py(), f"<u{width}").astype("<u4").tobytes()) for ids in batch.column("ids")]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "start": batch.column("start"),
-                                   "n_tokens": batch.column("n_tokens"), "ids_crc32": pa.array(sums, pa.int64())})
+def checksums(documents: DataFrame) -> DataFrame:
+    """``ids_crc32``, the checksum of each document's ids, in place of ``ids``.
 
-    return documents.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "start", "n_tokens", "ids").mapInArrow(
-        add, "doc_id long, start long, n_tokens long, ids_crc32 long"
+    Spark computes it itself. A second Python step behind the one that reads
+    shards would double the Python workers of every executor, and each of them
+    would come to keep words and their ids.
+    """
+    return documents.select(
+        F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
 
 
@@ -206,7 +206,7 @@ def tokenized(documents: DataFrame) -> DataFrame:
     store = write_token_store(documents)
     keys = documents.groupBy(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id")).agg(F.count("*").alias("n"))
     keys = keys.select("id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("copy"))
-    return checksums(read_documents(store, keys), store.bytes_per_id)
+    return checksums(read_documents(store, keys))
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:

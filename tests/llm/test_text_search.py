@@ -227,6 +227,14 @@ def test_stored_tokens_come_back(spark, rows):
     assert token_store.tokenized(documents.limit(0)).count() == 0
 
 
+def test_reading_tokens_back_takes_one_worker_a_task(spark):
+    tokens = token_store.tokenized(spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string"))
+    plan = tokens._jdf.queryExecution().executedPlan().toString()
+    # What stands between two shuffles runs in one task, and each Python step there has a worker of its own.
+    steps = [len(re.findall("InPandas|InArrow", stage)) for stage in plan.split("Exchange")]
+    assert max(steps) == 1 and sum(steps) == 2
+
+
 @pytest.mark.parametrize("remembered", [tokenizing.REMEMBERED_WORDS, 50])
 def test_texts_encoded_together(monkeypatch, remembered):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", remembered)
